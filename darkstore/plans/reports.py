@@ -44,34 +44,33 @@ COVER_SENTINEL = 9999.0
 
 # --------------------------------------------------------------------------- revenue by city, category
 
-def header_store_revenue(kept: DataFrame, start: dt.date | None = None,
+def header_store_revenue(headers: DataFrame, lines: DataFrame, start: dt.date | None = None,
                          end: dt.date | None = None) -> DataFrame:
     """Line revenue per (header store, sku_id), lines joined to their order headers.
 
     An order with two header rows (two timestamps or stores) counts its lines once
-    per header, each time under that header's store. Both sides are partitioned
-    on order_id already, so the join adds no shuffle. Optional inclusive bounds
-    filter headers by their local order date.
+    per header, each time under that header's store. When both sides are
+    partitioned (or bucketed) on order_id the join adds no shuffle. Optional
+    inclusive bounds filter headers by their local order date.
     """
-    headers = kept.select("order_id", "order_ts", "store_id").distinct()
-    if start is not None or end is not None:
-        hdate = local_date("order_ts")
-        cond = F.lit(True)
-        if start is not None:
-            cond = cond & (hdate >= F.lit(start))
-        if end is not None:
-            cond = cond & (hdate <= F.lit(end))
-        headers = headers.filter(cond)
-    lines = kept.select("order_id", "sku_id", line_revenue().alias("revenue"))
-    joined = headers.select("order_id", "store_id").join(lines, "order_id")
+    if start is not None:
+        headers = headers.filter(F.col("order_date_ist") >= F.lit(start))
+    if end is not None:
+        headers = headers.filter(F.col("order_date_ist") <= F.lit(end))
+    priced = lines.select("order_id", "sku_id", line_revenue().alias("revenue"))
+    joined = headers.select("order_id", "store_id").join(priced, "order_id")
     return joined.groupBy("store_id", "sku_id").agg(F.sum("revenue").alias("revenue"))
 
 
-def revenue_by_city_category(kept: DataFrame, stores: DataFrame, skus: DataFrame,
-                             start: dt.date | None = None,
-                             end: dt.date | None = None) -> DataFrame:
-    """Revenue per (city, lower-cased category), highest first, orphans as NULL groups."""
-    pairs = header_store_revenue(kept, start, end)
+def revenue_by_city_category_from_facts(headers: DataFrame, lines: DataFrame,
+                                        stores: DataFrame, skus: DataFrame,
+                                        start: dt.date | None = None,
+                                        end: dt.date | None = None) -> DataFrame:
+    """Revenue per (city, lower-cased category) from order headers and lines.
+
+    Highest revenue first; orphan stores and SKUs form NULL groups.
+    """
+    pairs = header_store_revenue(headers, lines, start, end)
     joined = (pairs.join(skus.select("sku_id", F.lower("category").alias("category")),
                          "sku_id", "left")
                    .join(stores.select("store_id", "city"), "store_id", "left"))
@@ -81,6 +80,15 @@ def revenue_by_city_category(kept: DataFrame, stores: DataFrame, skus: DataFrame
                        F.col("category").asc_nulls_last())
 
 
+def revenue_by_city_category(kept: DataFrame, stores: DataFrame, skus: DataFrame,
+                             start: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
+    """Revenue per (city, lower-cased category) from deduplicated lines with order_ts."""
+    headers = (kept.select("order_id", "order_ts", "store_id").distinct()
+                   .withColumn("order_date_ist", local_date("order_ts")))
+    return revenue_by_city_category_from_facts(headers, kept, stores, skus, start, end)
+
+
 # --------------------------------------------------------------------------- top SKUs
 
 def top_skus_per_store(lines: DataFrame, n: int = 3) -> DataFrame:
