@@ -205,6 +205,28 @@ def revenue_rollup_region_city(lines: DataFrame, stores: DataFrame) -> DataFrame
                          F.col("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
+def revenue_anomaly_days(daily: DataFrame, start: dt.date = WEEK1[0], end: dt.date = WEEK2[1],
+                         z_limit: float = 2.5, min_days: int = 3) -> DataFrame:
+    """Store days whose revenue lies more than ``z_limit`` sample deviations from
+    the store's own mean over the window.
+
+    A store's statistics come from a window over its daily rows, at most one per
+    calendar day, so no partition grows with the data.
+    """
+    rows = daily.filter(F.col("store_id").isNotNull() & F.col("revenue").isNotNull()
+                        & F.col("sales_date").between(F.lit(start), F.lit(end)))
+    w = Window.partitionBy("store_id")
+    rev = F.col("revenue").cast("double")
+    stats = (rows.withColumn("mean_revenue", F.avg(rev).over(w))
+                 .withColumn("stddev_revenue", F.stddev_samp(rev).over(w))
+                 .withColumn("_days", F.count(F.lit(1)).over(w)))
+    usable = stats.filter((F.col("_days") >= min_days) & (F.col("stddev_revenue") > 0))
+    z = (rev - F.col("mean_revenue")) / F.col("stddev_revenue")
+    return (usable.withColumn("z", z).filter(F.abs("z") > z_limit)
+                  .select("store_id", "sales_date", "revenue", "mean_revenue",
+                          "stddev_revenue", "z"))
+
+
 # --------------------------------------------------------------------------- query entry points
 
 def _kept(spark, folder):
@@ -219,6 +241,10 @@ def store_daily_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
     return store_daily_revenue(_lines(spark, folder))
 
 
+def revenue_anomaly_days_query(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_anomaly_days(store_daily_revenue(_lines(spark, folder)))
+
+
 def hourly_order_profile_query(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_order_profile(order_headers(_kept(spark, folder), with_stamp=False))
 
@@ -398,3 +424,17 @@ SELECT CASE WHEN grouping(region, city) = 0 THEN 'city'
        CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS revenue
 FROM j GROUP BY ROLLUP (region, city)
 """
+
+REVENUE_ANOMALY_DAYS_SQL = f"""
+WITH daily AS ({STORE_DAILY_REVENUE_SQL}),
+rows AS (SELECT * FROM daily WHERE store_id IS NOT NULL AND revenue IS NOT NULL
+         AND sales_date BETWEEN DATE '2026-04-01' AND DATE '2026-04-14'),
+stats AS (SELECT *, avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS mean_revenue,
+                 stddev_samp(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS stddev_revenue,
+                 count(*) OVER (PARTITION BY store_id) AS days
+          FROM rows)
+SELECT store_id, sales_date, revenue, mean_revenue, stddev_revenue,
+       (CAST(revenue AS DOUBLE) - mean_revenue) / stddev_revenue AS z
+FROM stats WHERE days >= 3 AND stddev_revenue > 0
+  AND abs((CAST(revenue AS DOUBLE) - mean_revenue) / stddev_revenue) > 2.5
+"""
