@@ -70,7 +70,33 @@ def revenue_by_city_category_from_facts(headers: DataFrame, lines: DataFrame,
 
     Highest revenue first; orphan stores and SKUs form NULL groups.
     """
-    pairs = header_store_revenue(headers, lines, start, end)
+    return _city_category(header_store_revenue(headers, lines, start, end), stores, skus)
+
+
+def line_header_revenue(kept: DataFrame, start: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
+    """Line revenue per (header store, sku_id) straight from deduplicated lines.
+
+    Each line is counted once per header of its order, as a header-to-line join
+    would, but without the join: a window over the order (which the lines are
+    already partitioned by) collects the order's distinct (order_ts, store_id)
+    headers, and each line is expanded over them. An order holds a handful of
+    lines, so the window is small.
+    """
+    headers = F.collect_set(F.struct("order_ts", "store_id")).over(Window.partitionBy("order_id"))
+    expanded = (kept.select("sku_id", line_revenue().alias("revenue"), headers.alias("_hdrs"))
+                    .select("sku_id", "revenue", F.explode("_hdrs").alias("h")))
+    if start is not None or end is not None:
+        hdate = local_date(F.col("h.order_ts"))
+        if start is not None:
+            expanded = expanded.filter(hdate >= F.lit(start))
+        if end is not None:
+            expanded = expanded.filter(hdate <= F.lit(end))
+    return (expanded.groupBy(F.col("h.store_id").alias("store_id"), "sku_id")
+                    .agg(F.sum("revenue").alias("revenue")))
+
+
+def _city_category(pairs: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
     joined = (pairs.join(skus.select("sku_id", F.lower("category").alias("category")),
                          "sku_id", "left")
                    .join(stores.select("store_id", "city"), "store_id", "left"))
@@ -83,10 +109,12 @@ def revenue_by_city_category_from_facts(headers: DataFrame, lines: DataFrame,
 def revenue_by_city_category(kept: DataFrame, stores: DataFrame, skus: DataFrame,
                              start: dt.date | None = None,
                              end: dt.date | None = None) -> DataFrame:
-    """Revenue per (city, lower-cased category) from deduplicated lines with order_ts."""
-    headers = (kept.select("order_id", "order_ts", "store_id").distinct()
-                   .withColumn("order_date_ist", local_date("order_ts")))
-    return revenue_by_city_category_from_facts(headers, kept, stores, skus, start, end)
+    """Revenue per (city, lower-cased category) from deduplicated lines with order_ts.
+
+    Highest revenue first; orphan stores and SKUs form NULL groups. Optional
+    inclusive bounds keep headers whose local order date lies between them.
+    """
+    return _city_category(line_header_revenue(kept, start, end), stores, skus)
 
 
 # --------------------------------------------------------------------------- top SKUs
