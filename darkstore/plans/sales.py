@@ -26,6 +26,7 @@ from darkstore.plans.star import (
     order_headers,
     order_lines_view,
 )
+from darkstore.session import shared_dir
 from darkstore.sources.tables import ORDER_FEED, SKU_MASTER, STORE_MASTER, read_table
 
 WEEK1 = (dt.date(2026, 4, 1), dt.date(2026, 4, 7))
@@ -143,19 +144,33 @@ def sku_abc_classes(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.
                .withColumn("abc_class", cls))
 
 
+def order_baskets(lines: DataFrame) -> DataFrame:
+    """One row per order with its set of non-NULL SKUs (possibly empty).
+
+    Lines are already partitioned by order_id, so this adds no shuffle. The
+    baskets are checkpointed into the shared folder: the affinity job reads
+    them three times, and they are far smaller than the lines.
+    """
+    shared_dir(lines.sparkSession)
+    baskets = lines.groupBy("order_id").agg(F.collect_set("sku_id").alias("skus"))
+    return baskets.checkpoint(eager=True)
+
+
 def sku_pair_affinity(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """SKU pairs bought together in at least ``min_orders`` orders, with support and lift.
 
     A pair can only reach ``min_orders`` if both SKUs do, so baskets are first
-    cut down to frequent SKUs (a semi-join, no broadcast assumption). Pairs are
-    then formed within each order, which the lines are partitioned by, and
-    counted with map-side partial aggregation.
+    cut down to frequent SKUs (a semi-join; Spark broadcasts the SKU list only
+    below its size threshold). Pairs are then formed within each order by a
+    self-join on order_id and counted with map-side partial aggregation; an
+    order's pairs grow with its number of frequent SKUs, not with the data.
     """
-    baskets = lines.filter(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
-    n_orders = lines.agg(F.count_distinct("order_id")).scalar()
-    per_sku = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders_x"))
+    baskets = order_baskets(lines)
+    n_orders = baskets.count()
+    items = baskets.select("order_id", F.explode("skus").alias("sku_id"))
+    per_sku = items.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders_x"))
     frequent = per_sku.filter(F.col("orders_x") >= min_orders)
-    kept = baskets.join(frequent.select("sku_id"), "sku_id", "left_semi")
+    kept = items.join(frequent.select("sku_id"), "sku_id", "left_semi")
     a = kept.select("order_id", F.col("sku_id").alias("sku_a"))
     b = kept.select("order_id", F.col("sku_id").alias("sku_b"))
     pairs = (a.join(b, "order_id").filter(F.col("sku_a") < F.col("sku_b"))
@@ -165,7 +180,7 @@ def sku_pair_affinity(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     fb = frequent.select(F.col("sku_id").alias("sku_b"), F.col("orders_x").alias("orders_b"))
     joined = pairs.join(fa, "sku_a").join(fb, "sku_b")
     together = F.col("orders_together").cast("double")
-    n = n_orders.cast("double")
+    n = F.lit(float(n_orders))
     return joined.select(
         "sku_a", "sku_b", F.col("orders_together").cast("bigint").alias("orders_together"),
         (together / n).alias("support"),
