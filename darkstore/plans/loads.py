@@ -22,6 +22,7 @@ from darkstore.operators.dedup import asc, dedup_by_key, desc_nulls_first
 from darkstore.plans import reports
 from darkstore.plans.star import (
     CLOSING_INVENTORY_SQL,
+    LAYOUT,
     DEFAULT_LOAD_TIME,
     DIM_SKU_SQL,
     DIM_STORE_SQL,
@@ -64,7 +65,6 @@ STAGING_TABLES = ("stg_orders", "stg_store_master", "stg_sku_master", "stg_inven
 STAR_TABLES = ("dim_store", "dim_sku", "closing_inv_snapshot", "orders", "order_lines")
 REPORT_TABLES = ("revenue_by_city_category", "top_skus_per_store", "days_of_cover",
                  "daily_trend")
-ORDER_BUCKETS = 8
 
 
 class ModelError(RuntimeError):
@@ -136,13 +136,7 @@ def star_models(orders: DataFrame, stores: DataFrame, skus: DataFrame, snapshots
     }
 
 
-STAR_LAYOUT = {
-    "dim_store": {},
-    "dim_sku": {},
-    "closing_inv_snapshot": {"partition_by": ["snapshot_date"]},
-    "orders": {"bucket_by": ["order_id"], "buckets": ORDER_BUCKETS, "sort_by": ["order_id"]},
-    "order_lines": {"bucket_by": ["order_id"], "buckets": ORDER_BUCKETS, "sort_by": ["order_id"]},
-}
+STAR_LAYOUT = LAYOUT
 
 
 def build_star_schema(spark: SparkSession, orders: DataFrame, stores: DataFrame,

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from darkstore.functions import line_revenue, local_date, local_time, ntz_literal
 from darkstore.operators.dedup import asc, dedup_by_key, desc_nulls_first
+from darkstore.session import new_run_dir
+from darkstore.sources.catalog import ensure_database, publish_table
 from darkstore.sources.tables import (
     INVENTORY_SNAPSHOTS,
     ORDER_FEED,
@@ -153,25 +155,48 @@ def fact_orders_literal_dedup(feed: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- query entry points
+# Each model query writes its table with the model's layout into a fresh run
+# folder under the shared folder, and returns the table read back by name.
+
+DATABASE = "darkstore"
+ORDER_BUCKETS = 8
+
+LAYOUT = {
+    "dim_store": {},
+    "dim_sku": {},
+    "closing_inv_snapshot": {"partition_by": ["snapshot_date"]},
+    "orders": {"bucket_by": ["order_id"], "buckets": ORDER_BUCKETS, "sort_by": ["order_id"]},
+    "order_lines": {"bucket_by": ["order_id"], "buckets": ORDER_BUCKETS, "sort_by": ["order_id"]},
+}
+
+
+def publish_model(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` with ``df`` in its layout; return it read back by name."""
+    root = new_run_dir(spark, name)
+    ensure_database(spark, DATABASE)
+    return publish_table(df, DATABASE, name, f"{root}/{name}", **LAYOUT[name])
+
 
 def dim_store_query(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_store(read_table(spark, folder, STORE_MASTER))
+    return publish_model(spark, dim_store(read_table(spark, folder, STORE_MASTER)), "dim_store")
 
 
 def dim_sku_query(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_sku(read_table(spark, folder, SKU_MASTER))
+    return publish_model(spark, dim_sku(read_table(spark, folder, SKU_MASTER)), "dim_sku")
 
 
 def closing_inventory_query(spark: SparkSession, folder: str) -> DataFrame:
-    return closing_inventory(read_table(spark, folder, INVENTORY_SNAPSHOTS))
+    return publish_model(spark, closing_inventory(read_table(spark, folder, INVENTORY_SNAPSHOTS)),
+                         "closing_inv_snapshot")
 
 
 def fact_order_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_order_lines(read_table(spark, folder, ORDER_FEED))
+    return publish_model(spark, fact_order_lines(read_table(spark, folder, ORDER_FEED)),
+                         "order_lines")
 
 
 def fact_orders_query(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_orders(read_table(spark, folder, ORDER_FEED))
+    return publish_model(spark, fact_orders(read_table(spark, folder, ORDER_FEED)), "orders")
 
 
 def fact_orders_literal_dedup_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from darkstore.plans import allocation, reports, sales, star
+from darkstore.sources.tables import read_table
 from tests.conftest import table_folder
 
 
@@ -17,7 +18,7 @@ def _plan(df, capsys) -> str:
 QUERIES = [
     reports.revenue_by_city_category_query, reports.top_skus_per_store_query,
     reports.days_of_cover_query, reports.daily_trend_query, reports.days_of_cover_by_date_query,
-    star.fact_orders_query, allocation.supply_edges_query, sales.store_category_mix_query,
+    allocation.supply_edges_query, sales.store_category_mix_query,
     sales.revenue_rollup_region_city_query,
 ]
 
@@ -43,7 +44,8 @@ def test_scans_read_only_needed_columns(spark, capsys):
 
 
 def test_order_facts_shuffle_the_feed_once(spark, capsys):
-    plan = _plan(star.fact_orders_query(spark, table_folder("sf0.001")), capsys)
+    feed = read_table(spark, table_folder("sf0.001"), "order_feed")
+    plan = _plan(star.fact_orders(feed), capsys)
     exchanges = [line for line in plan.splitlines()
                  if line.startswith("Arguments: hashpartitioning")]
     assert len(exchanges) == 1, exchanges
