@@ -95,9 +95,30 @@ def iterative_allocation(tiered: DataFrame, max_rounds: int = 50) -> DataFrame:
         F.lit(converged).alias("converged"))
 
 
+def iterative_allocation_gain(edges: DataFrame) -> DataFrame:
+    """Per pair: units from the single shot, from the iterative allocation, and the gain.
+
+    ``edges`` is the output of ``iterative_allocation``. Later rounds only add
+    stock, so the gain is never negative; pairs with a gain were left short by
+    the single shot while one of their pools still had stock.
+    """
+    per_pair = edges.groupBy(*PAIR).agg(
+        F.max("requirement").alias("requirement"),
+        F.sum("single_pass_alloc").alias("single_pass"),
+        F.sum("final_alloc").alias("iterative"))
+    return per_pair.select(*PAIR, "requirement",
+                           F.col("single_pass").cast("bigint").alias("single_pass"),
+                           F.col("iterative").cast("bigint").alias("iterative"),
+                           (F.col("iterative") - F.col("single_pass")).cast("bigint").alias("gain"))
+
+
 def iterative_allocation_query(spark: SparkSession, folder: str) -> DataFrame:
     i = AllocationInputs(spark, folder)
     check_requirement(i.requirement)
     edges = build_edges(i.stock, i.base, i.purchase_orders, i.sku_lanes, i.store_lanes,
                         i.requirement)
     return iterative_allocation(priority_tiers(edges))
+
+
+def iterative_allocation_gain_query(spark: SparkSession, folder: str) -> DataFrame:
+    return iterative_allocation_gain(iterative_allocation_query(spark, folder))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from darkstore.functions import line_revenue, local_date, local_time, ntz_literal
 from darkstore.operators.dedup import asc, dedup_by_key, desc_nulls_first
-from darkstore.session import new_run_dir
+from darkstore.session import new_run_dir, shared_dir
 from darkstore.sources.catalog import ensure_database, publish_table
 from darkstore.sources.tables import (
     INVENTORY_SNAPSHOTS,
@@ -173,7 +173,7 @@ LAYOUT = {
 def publish_model(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` with ``df`` in its layout; return it read back by name."""
     root = new_run_dir(spark, name)
-    ensure_database(spark, DATABASE)
+    ensure_database(spark, DATABASE, f"{shared_dir(spark)}/darkstore/{DATABASE}.db")
     return publish_table(df, DATABASE, name, f"{root}/{name}", **LAYOUT[name])
 
 

@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from darkstore.plans import allocation as A
-from darkstore.plans.iterative import iterative_allocation, iterative_allocation_query
+from darkstore.plans.iterative import (
+    iterative_allocation,
+    iterative_allocation_gain,
+    iterative_allocation_query,
+)
 from tests.conftest import table_folder
 from tests.oracle import assert_rows_equal
 from tests.test_golden_cases import _allocation_inputs
@@ -43,3 +47,11 @@ def test_shortfall_is_re_offered_in_the_golden_case(spark):
     # B and C were left short while W1 still held post-30 stock; now they get it.
     assert out[("B", "W1", "post_30")] == 2
     assert out[("C", "W1", "post_30")] == 4
+
+
+def test_gain_is_never_negative(spark):
+    out = iterative_allocation_query(spark, table_folder("sf0.001"))
+    gain = iterative_allocation_gain(out).cache()
+    assert gain.filter("gain < 0 OR iterative > requirement").count() == 0
+    totals = out.agg(F.sum("final_alloc") - F.sum("single_pass_alloc")).first()[0]
+    assert gain.agg(F.sum("gain")).first()[0] == totals
