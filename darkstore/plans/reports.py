@@ -75,17 +75,19 @@ def revenue_by_city_category_from_facts(headers: DataFrame, lines: DataFrame,
 
 def line_header_revenue(kept: DataFrame, start: dt.date | None = None,
                         end: dt.date | None = None) -> DataFrame:
-    """Line revenue per (header store, sku_id) straight from deduplicated lines.
+    """Line revenue per (header store, sku_id) from deduplicated lines with order_ts.
 
-    Each line is counted once per header of its order, as a header-to-line join
-    would, but without the join: a window over the order (which the lines are
-    already partitioned by) collects the order's distinct (order_ts, store_id)
-    headers, and each line is expanded over them. An order holds a handful of
-    lines, so the window is small.
+    Each line is counted once per header of its order, under that header's
+    store. Headers are one small set per order (a grouped aggregate with
+    map-side partial merging), joined back to the lines on order_id; the join
+    is a sort-merge join that adaptive execution splits if one order is hot.
+    Both sides read the same deduplication shuffle, which Spark reuses.
     """
-    headers = F.collect_set(F.struct("order_ts", "store_id")).over(Window.partitionBy("order_id"))
-    expanded = (kept.select("sku_id", line_revenue().alias("revenue"), headers.alias("_hdrs"))
-                    .select("sku_id", "revenue", F.explode("_hdrs").alias("h")))
+    hs = F.collect_set(F.struct("order_ts", "store_id")).alias("_hdrs")
+    headers = kept.groupBy("order_id").agg(hs)
+    priced = kept.select("order_id", "sku_id", line_revenue().alias("revenue"))
+    expanded = (priced.join(headers, "order_id")
+                      .select("sku_id", "revenue", F.explode("_hdrs").alias("h")))
     if start is not None or end is not None:
         hdate = local_date(F.col("h.order_ts"))
         if start is not None:

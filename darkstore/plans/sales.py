@@ -1,9 +1,9 @@
 """Sales analytics over the order-line and order-header facts.
 
 All of these start from the deduplicated order lines. Per-order measures
-(basket size, order value) group on order_id, which the lines are already
-partitioned by, so they add no shuffle. Catalogue joins come after the lines
-are reduced to per-SKU or per-store totals.
+(basket size, order value) are aggregates on order_id with map-side partial
+merging. Catalogue joins come after the lines are reduced to per-SKU or
+per-store totals.
 """
 
 from __future__ import annotations
@@ -147,8 +147,8 @@ def sku_abc_classes(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.
 def order_baskets(lines: DataFrame) -> DataFrame:
     """One row per order with its set of non-NULL SKUs (possibly empty).
 
-    Lines are already partitioned by order_id, so this adds no shuffle. The
-    baskets are checkpointed into the shared folder: the affinity job reads
+    ``collect_set`` merges partial sets on the map side, so a large order is
+    combined before its shuffle. The baskets are checkpointed into the shared folder: the affinity job reads
     them three times, and they are far smaller than the lines.
     """
     shared_dir(lines.sparkSession)

@@ -5,9 +5,12 @@
 * ``fact_order_lines``: one row per order and SKU after removing repeated lines.
 * ``fact_orders``: order headers (units, revenue, line count) from those lines.
 
-Order lines are hash-partitioned on ``order_id`` once. The dedup window, the
-header aggregation and the header-to-line join all require a distribution that
-``order_id`` partitioning already satisfies, so the order facts cost one shuffle.
+Line deduplication is a ``row_number() == 1`` window on (order_id, sku_id).
+Spark plans it with a partial WindowGroupLimit before the shuffle, so repeated
+copies of a line collapse on the map side: a line re-sent millions of times
+costs one row of shuffle per map task. Order headers are a grouped aggregate
+with map-side partial sums, so even an order holding a large share of all
+lines is combined before its shuffle.
 """
 
 from __future__ import annotations
@@ -80,11 +83,6 @@ def closing_inventory(snapshots: DataFrame, now: dt.datetime | None = None) -> D
 
 # --------------------------------------------------------------------------- order facts
 
-def partition_by_order(staged: DataFrame) -> DataFrame:
-    """Hash-partition staged lines on order_id, the key every order fact groups by."""
-    return staged.repartition("order_id")
-
-
 def dedup_lines(staged: DataFrame) -> DataFrame:
     """Staged lines reduced to one per (order_id, sku_id), keeping order_ts.
 
@@ -98,7 +96,7 @@ def dedup_lines(staged: DataFrame) -> DataFrame:
 
 def lines_from_feed(feed: DataFrame) -> DataFrame:
     """Deduplicated order lines (with order_ts) straight from the order feed."""
-    return dedup_lines(partition_by_order(staged_orders(feed)))
+    return dedup_lines(staged_orders(feed))
 
 
 def order_lines_view(kept: DataFrame) -> DataFrame:

@@ -43,9 +43,9 @@ def test_scans_read_only_needed_columns(spark, capsys):
     assert schemas and all("ingested_at" not in s and "src_file" not in s for s in schemas)
 
 
-def test_order_facts_shuffle_the_feed_once(spark, capsys):
+def test_line_copies_collapse_before_the_shuffle(spark, capsys):
     feed = read_table(spark, table_folder("sf0.001"), "order_feed")
     plan = _plan(star.fact_orders(feed), capsys)
-    exchanges = [line for line in plan.splitlines()
-                 if line.startswith("Arguments: hashpartitioning")]
-    assert len(exchanges) == 1, exchanges
+    # A partial WindowGroupLimit keeps one row per line key within each map task.
+    assert "row_number(), 1, Partial" in plan
+    assert "partial_sum" in plan
