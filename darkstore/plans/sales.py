@@ -148,8 +148,9 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     """One row per order with its set of non-NULL SKUs (possibly empty).
 
     ``collect_set`` merges partial sets on the map side, so a large order is
-    combined before its shuffle. The baskets are checkpointed into the shared folder: the affinity job reads
-    them three times, and they are far smaller than the lines.
+    combined before its shuffle. The baskets are checkpointed into the shared
+    folder: the affinity job reads them three times, and they are far smaller
+    than the lines.
     """
     shared_dir(lines.sparkSession)
     baskets = lines.groupBy("order_id").agg(F.collect_set("sku_id").alias("skus"))
