@@ -41,9 +41,16 @@ def line_revenue(quantity: Column | str = "quantity",
     return (_col(quantity).cast("decimal(20,0)") * _col(unit_price)).cast("decimal(38,2)")
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when a text value is NULL or empty after removing outer spaces."""
-    return F.nullif(F.trim(_col(c)), F.lit("")).isNull()
+def is_blank(c: Column | str, any_whitespace: bool = False) -> Column:
+    """True when a text value is NULL or empty after removing outer spaces.
+
+    With ``any_whitespace`` every outer white-space character counts (tabs,
+    line breaks), not only the space character.
+    """
+    text = _col(c)
+    if any_whitespace:
+        return F.nullif(F.regexp_replace(text, r"^\s+|\s+$", ""), F.lit("")).isNull()
+    return F.nullif(F.trim(text), F.lit("")).isNull()
 
 
 def drop_flag(prev: Column | str, current: Column | str, threshold: str = "0.20") -> Column:

@@ -63,7 +63,7 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 
 def promo_revenue_share(lines: DataFrame) -> DataFrame:
     """Share of each local date's revenue from lines carrying a promotion code."""
-    promo = ~is_blank("promo")
+    promo = ~is_blank("promo", any_whitespace=True)
     rev = line_revenue()
     agg = lines.groupBy(F.col("order_date_ist").alias("sales_date")).agg(
         F.count_if(promo).alias("promo_lines"),
@@ -334,7 +334,9 @@ FROM per_order GROUP BY basket_lines
 
 PROMO_REVENUE_SHARE_SQL = f"""
 WITH {_L},
-flagged AS (SELECT *, promo IS NOT NULL AND trim(promo) <> '' AS is_promo FROM lines),
+flagged AS (SELECT *, promo IS NOT NULL
+                   AND regexp_replace(promo, '^\\s+|\\s+$', '', 'g') <> '' AS is_promo
+            FROM lines),
 agg AS (SELECT order_date_ist AS sales_date, count(*) FILTER (WHERE is_promo) AS promo_lines,
                CAST(coalesce(sum(quantity * unit_price) FILTER (WHERE is_promo), 0)
                     AS DECIMAL(38,2)) AS promo_revenue,

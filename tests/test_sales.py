@@ -32,3 +32,19 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, query, sql):
     path = table_folder(folder)
     assert_matches_sql(query(spark, path), duck(path), sql)
+
+
+def test_promo_codes_that_are_only_white_space_do_not_count(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made-up lines: a real code, a padded code, and codes of spaces, a tab and a newline.
+    promos = ["P10", " P10 ", "  ", "\t", "\n", None]
+    rows = [(i, "S1", f"K{i}", 1, Decimal("10.00"), p, dt.date(2026, 4, 8))
+            for i, p in enumerate(promos)]
+    lines = spark.createDataFrame(rows, "order_id long, store_id string, sku_id string, "
+                                        "quantity long, unit_price decimal(18,2), promo string, "
+                                        "order_date_ist date")
+    got = S.promo_revenue_share(lines).first()
+    assert got["promo_lines"] == 2
+    assert got["promo_revenue"] == Decimal("20.00")
