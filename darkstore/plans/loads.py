@@ -378,7 +378,7 @@ def resume_daily_loads_query(spark: SparkSession, folder: str) -> DataFrame:
                               new_run_dir(spark, "resume_daily_loads"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 
 UPSERT_ORDER_LINES_SQL = """
 SELECT CAST(order_id AS VARCHAR) || '__' || sku_id AS id, order_id, store_id, sku_id, quantity,

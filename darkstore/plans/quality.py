@@ -203,7 +203,7 @@ def order_line_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_lane(spark, path, "quarantine")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 
 AUDIT_ORDER_KEYS_SQL = f"""
 WITH headers AS ({FACT_ORDERS_SQL})

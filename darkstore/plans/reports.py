@@ -302,7 +302,7 @@ def daily_trend_by_store_query(spark: SparkSession, folder: str) -> DataFrame:
     return daily_trend_by_store(_lines(spark, folder))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views named like the raw tables; tests compare each
 # report with its statement. The model statements of ``star`` are inlined.
 

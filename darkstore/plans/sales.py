@@ -303,7 +303,7 @@ def revenue_rollup_region_city_query(spark: SparkSession, folder: str) -> DataFr
                                       dim_store(read_table(spark, folder, STORE_MASTER)))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views named like the raw tables.
 
 _L = f"lines AS ({FACT_ORDER_LINES_SQL})"

@@ -141,9 +141,9 @@ def fact_orders(feed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
 def fact_orders_literal_dedup(feed: DataFrame) -> DataFrame:
     """Order headers when lines are deduplicated per (store_id, sku_id).
 
-    This keeps only the latest line ever sold per store and SKU, the rule the
-    original star schema applied. It is kept to measure how much revenue that
-    rule loses; ``fact_orders`` is the accurate fact.
+    This keeps only the latest line ever sold per store and SKU, so most lines
+    vanish. It exists to measure how much revenue such a store × SKU rule loses
+    against line-level deduplication; ``fact_orders`` is the accurate fact.
     """
     staged = staged_orders(feed)
     kept = dedup_by_key(staged, ["store_id", "sku_id"],
@@ -201,7 +201,7 @@ def fact_orders_literal_dedup_query(spark: SparkSession, folder: str) -> DataFra
     return fact_orders_literal_dedup(read_table(spark, folder, ORDER_FEED))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views named like the raw tables; tests compare each
 # model with its statement.
 

@@ -150,7 +150,7 @@ def unsnapshotted_selling_pairs_query(spark: SparkSession, folder: str) -> DataF
     return unsnapshotted_selling_pairs(_closing(spark, folder), _lines(spark, folder))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 
 _CL = f"closing AS ({CLOSING_INVENTORY_SQL}), lines AS ({FACT_ORDER_LINES_SQL})"
 
