@@ -10,7 +10,6 @@ file; a restarted job skips the batches already marked.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,7 +32,6 @@ from darkstore.plans.star import (
     dim_store,
     fact_order_lines,
     fact_orders,
-    lines_from_feed,
     order_lines_view,
 )
 from darkstore.sources.catalog import ensure_database, publish_table, table_row_counts
