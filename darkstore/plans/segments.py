@@ -41,33 +41,26 @@ def mix_vectors(mix: DataFrame) -> tuple[DataFrame, list[str]]:
     return shares.select("store_id", vec.alias("v")), cats
 
 
-def _sq_dist(v: Column, centroid: list[float]) -> Column:
-    c = F.array(*[F.lit(float(x)) for x in centroid])
-    diffs = F.zip_with(v, c, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+def _distances(v: Column, centroids: list[list[float]]) -> Column:
+    """Squared distances from ``v`` to every centroid, as one array.
+
+    The centroids are a single array literal: generated code keeps it as a
+    reference rather than inlining each number, so every iteration reuses
+    the same compiled code.
+    """
+    cs = F.lit([[float(x) for x in c] for c in centroids])
+    return F.transform(cs, lambda c: F.aggregate(
+        F.zip_with(v, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
 
 
 def nearest(v: Column, centroids: list[list[float]]) -> Column:
     """Index of the nearest centroid; ties go to the lower index."""
-    best_idx, best_d = F.lit(0), _sq_dist(v, centroids[0])
-    for j in range(1, len(centroids)):
-        d = _sq_dist(v, centroids[j])
-        closer = d < best_d
-        best_idx = F.when(closer, F.lit(j)).otherwise(best_idx)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_idx
+    d = _distances(v, centroids)
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
 def _min_dist(v: Column, centroids: list[list[float]]) -> Column:
-    return F.least(*[_sq_dist(v, c) for c in centroids]) if len(centroids) > 1 else \
-        _sq_dist(v, centroids[0])
-
-
-def _means(assigned: DataFrame, dims: int, k: int) -> dict[int, list[float]]:
-    agg = assigned.groupBy("segment").agg(
-        *[F.avg(F.col("v")[i]).alias(f"d{i}") for i in range(dims)])
-    return {r["segment"]: [r[f"d{i}"] for i in range(dims)] for r in agg.collect()
-            if r["segment"] < k}
+    return F.array_min(_distances(v, centroids))
 
 
 def _farthest(vectors: DataFrame, centroids: list[list[float]]) -> list[float] | None:
@@ -91,28 +84,40 @@ def seed_centroids(vectors: DataFrame, k: int) -> list[list[float]]:
 
 
 def kmeans(vectors: DataFrame, k: int = 6, max_iter: int = 100) -> DataFrame:
-    """(store_id, segment) from Lloyd's algorithm over ``vectors`` (store_id, v)."""
+    """(store_id, segment) from Lloyd's algorithm over ``vectors`` (store_id, v).
+
+    Each iteration is one grouped aggregation: the members' mean per segment
+    under the current centroids, and how many stores changed segment since
+    the previous centroids. No change means the centroids are the means of
+    their members and every store sits with its nearest centroid.
+    """
     shared_dir(vectors.sparkSession)  # the checkpoint below lives in the shared folder
     vectors = vectors.checkpoint(eager=True)
     centroids = seed_centroids(vectors, k)
     if not centroids:
         return vectors.select("store_id", F.lit(0).alias("segment"))
     dims = len(centroids[0])
+    previous = None
     for _ in range(max_iter):
-        assigned = vectors.withColumn("segment", nearest(F.col("v"), centroids))
-        means = _means(assigned, dims, len(centroids))
+        segment = nearest(F.col("v"), centroids)
+        moved = (F.count_if(segment != nearest(F.col("v"), previous)) if previous is not None
+                 else F.count(F.lit(1)))
+        rows = (vectors.groupBy(segment.alias("segment"))
+                       .agg(moved.alias("_moved"),
+                            *[F.avg(F.col("v")[i]).alias(f"d{i}") for i in range(dims)])
+                       .collect())
+        means = {r["segment"]: [r[f"d{i}"] for i in range(dims)] for r in rows}
+        changed = sum(r["_moved"] for r in rows)
+        if previous is not None and changed == 0 and len(means) == len(centroids):
+            break
         updated = []
         for j, c in enumerate(centroids):
             if j in means:
                 updated.append(means[j])
             else:
-                # Empty segment: reseed with the store farthest from its centroid.
-                updated.append(_farthest(vectors, [m for m in means.values()]) or c)
-        changed = (assigned.withColumn("_next", nearest(F.col("v"), updated))
-                           .filter(F.col("_next") != F.col("segment")).limit(1).count())
-        centroids = updated
-        if changed == 0 and len(means) == len(centroids):
-            break
+                # Empty segment: reseed with the store farthest from the other centroids.
+                updated.append(_farthest(vectors, list(means.values())) or c)
+        previous, centroids = centroids, updated
     return vectors.select("store_id", nearest(F.col("v"), centroids).cast("int").alias("segment"))
 
 
