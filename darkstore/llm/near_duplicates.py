@@ -143,8 +143,8 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             key, owner, count = key[several], owner[several], count[where][several].astype(np.int32)
             order = np.argsort(owner[:, 0], kind="stable")
             key, owner, count = key[order], owner[order], count[order]
-            cuts = np.concatenate([[0], np.flatnonzero(owner[1:, 0] != owner[:-1, 0]) + 1, [len(key)]]) if len(key) else [0]
-            starts = np.array(cuts[:-1], np.int64)
+            starts = np.flatnonzero(np.diff(owner[:, 0].view(np.int64), prepend=owner[:1, 0].view(np.int64) + 1))
+            cuts = np.append(starts, len(key))
             spans = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(owner[starts, 0].view(np.int64)), pa.array(owner[starts, 1].astype(np.int64)),
