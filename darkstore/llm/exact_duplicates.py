@@ -91,5 +91,7 @@ def exact_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without exact copies; of equal texts the smallest doc_id stays."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = (exact_duplicates(docs).where(~F.col("kept"))
+               .select(F.col("doc_id").alias("dropped_id"), F.unhex("text_sha256").alias("dropped_text")).distinct())
+    return docs.join(dropped, (docs["doc_id"] == dropped["dropped_id"])
+                     & (text_digest(docs["text"]) == dropped["dropped_text"]), "left_anti")
