@@ -35,11 +35,13 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     without text or lang teach nothing.
     """
     order = Window.partitionBy("lang").orderBy("pick", "part")
+    salted = Window.partitionBy("lang", F.pmod(F.hash("pick"), F.lit(64))).orderBy("pick", "part")
     part = F.substring("text", 1, SAMPLE_CHARS)
     sizes = {r.lang: r.n for r in labelled.where("text is not null and lang is not null")
              .groupBy("lang").agg(F.count("*").alias("n")).collect()}
     rows = (labelled.where("lang is not null and trim(text) != ''")
             .select("lang", F.xxhash64("text").alias("pick"), part.alias("part")).distinct()
+            .withColumn("place", F.row_number().over(salted)).where(F.col("place") <= SAMPLE_TEXTS)
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
             .orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}
