@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from darkstore.session import new_run_dir
 
 #: Text handled at once by vectorised code, in bytes of UTF-8.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ only those prefixes are joined; bounds on size, position and the rest of the lis
 false pairs, and every pair that is left is verified once.
 
 Most shingles occur in one set only. To find the others, tasks pack shingle hashes into one
-array per range of hashes, which take a fraction of the room of rows.
+array per range of hashes, which take a fraction of the room of rows; what is shared goes back
+to its sets in the same way.
 
 A large group of mutual near-duplicates has far too many pairs to look at. What is wanted is
 which documents hang together, so each prefix shingle first compares its sets with one of them.
@@ -32,7 +33,7 @@ PERCENT = 75
 #: Text behind one range of hashes, in bytes. It bounds the memory of a task.
 RANGE_BYTES = 8 << 20
 #: Shingles and sets that a task packs at once; a set's place in a pack takes 16 bits.
-PACKED, SETS = 4_000_000, 60_000
+PACKED, SETS = 2_000_000, 60_000
 #: Equal parts of the hash range in which the shingles of two sets are counted and compared.
 PARTS = 4
 LOW = np.uint64((1 << 16) - 1)
@@ -81,15 +82,19 @@ def from_planes(data: bytes) -> np.ndarray:
 
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
-    """The shingles of each set that occur in other sets too, in fragments.
+    """The sets that have enough shingles in common with others to link at all.
 
-    Returns signature, n, shingles (binary, 64 bits each), sets (binary, 32 bits each: how many
-    sets have the shingle) and shared (their number).
+    Returns signature, n, the sorted ``shingles`` that other sets have too (binary, 64 bits each),
+    how many of them lie in each of PARTS parts of the hash range, the ``prefix`` in which linked
+    sets meet, rarest shingle first, and how many shingles are the set's ``alone``. Those come
+    first of all and can't match, so they only use up places of the prefix.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // RANGE_BYTES
     borders = np.array([(i << 48) // ranges << 16 for i in range(ranges + 1)][:-1] + [(1 << 64) - 1], np.uint64)
 
+    signature_borders = np.array([(i << 64) // ranges for i in range(ranges)] + [(1 << 64) - 1], np.uint64)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, signatures, sizes, known, texts, held = [], [], [], set(), 0, 0
 
@@ -141,20 +146,46 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             _, where, count = np.unique(key, return_inverse=True, return_counts=True)
             several = count[where] > 1
             key, owner, count = key[several], owner[several], count[where][several].astype(np.int32)
-            order = np.argsort(owner[:, 0], kind="stable")
+            # Back to the sets: one row for each range of signatures.
+            order = np.argsort(owner[:, 0])
             key, owner, count = key[order], owner[order], count[order]
-            starts = np.flatnonzero(np.diff(owner[:, 0].view(np.int64), prepend=owner[:1, 0].view(np.int64) + 1))
-            cuts = np.append(starts, len(key))
-            spans = list(zip(cuts, cuts[1:]))
+            cuts = np.searchsorted(owner[:, 0], signature_borders)
+            rows_out = [(int(i), key[a:b].tobytes(), count[a:b].tobytes(), owner[a:b].tobytes())
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(owner[starts, 0].view(np.int64)), pa.array(owner[starts, 1].astype(np.int64)),
-                 pa.array([key[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([count[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array(np.diff(cuts).astype(np.int64))], ["signature", "n", "shingles", "sets", "shared"])
+                [pa.array(c, k) for c, k in zip(zip(*rows_out) if rows_out else ([],) * 4, (pa.int64(), *(pa.binary(),) * 3))],
+                ["range", "shingles", "counts", "sets"])
 
-    return (docs.select("doc_id", "text").mapInArrow(pack, "range long, shingles binary, sets binary")
-            .repartition("range").sortWithinPartitions("range")
-            .mapInArrow(find, "signature long, n long, shingles binary, sets binary, shared long"))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, run in groupby(rows, key=lambda row: row[0]):
+            keys, counts, sets = zip(*(row[1:] for row in run))
+            key, count = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(counts), np.int32)
+            owner = np.frombuffer(b"".join(sets), np.uint64).reshape(-1, 2)
+            order = np.lexsort((key, count, owner[:, 0]))
+            key, owner = key[order], owner[order]
+            starts = np.flatnonzero(np.concatenate([[True], owner[1:, 0] != owner[:-1, 0]]))
+            found = []
+            for a, b in zip(starts, np.append(starts[1:], len(key))):
+                n, own = int(owner[a, 1]), key[a:b]
+                least = -(-n * PERCENT // 100)
+                if len(own) >= least:
+                    alone = n - len(own)
+                    found.append({
+                        "signature": int(owner[a, 0].view(np.int64)), "n": n, "shingles": np.sort(own).tobytes(),
+                        "parts": np.bincount((own >> np.uint64(46)).astype(np.int64), minlength=PARTS).tolist(),
+                        "prefix": own[:max(n - least + 1 - alone, 0)].view(np.int64).tolist(), "alone": alone})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
+                ("signature", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary()),
+                ("parts", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64())), ("alone", pa.int64())]))
+
+    def by_range(packed: DataFrame) -> DataFrame:
+        return packed.repartition("range").sortWithinPartitions("range")
+
+    found = by_range(docs.select("doc_id", "text").mapInArrow(pack, "range long, shingles binary, sets binary")).mapInArrow(
+        find, "range long, shingles binary, counts binary, sets binary")
+    return by_range(found).mapInArrow(gather, (
+        "signature long, n long, shingles binary, parts array<long>, prefix array<long>, alone long"))
 
 
 def needed(n: Column, other: Column) -> Column:
@@ -162,31 +193,6 @@ def needed(n: Column, other: Column) -> Column:
     return F.ceil((n + other) * PERCENT / (100 + PERCENT))
 
 
-def prefixes(sets: DataFrame) -> DataFrame:
-    """Each set's sorted shared shingles and its prefix, rarest first.
-
-    Shingles of no other set come first of all and can't match, so they only use up places.
-    """
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                key = np.frombuffer(b"".join(x["shingles"] for x in row["fragments"]), np.uint64)
-                count = np.frombuffer(b"".join(x["sets"] for x in row["fragments"]), np.int32)
-                alone = row["n"] - len(key)
-                places = row["n"] - -(-row["n"] * PERCENT // 100) + 1 - alone
-                first = key[np.lexsort((key, count))[:max(places, 0)]]
-                key = np.sort(key)
-                parts = np.bincount((key >> np.uint64(46)).astype(np.int64), minlength=PARTS)
-                rows.append({"id": row["id"], "n": row["n"], "shingles": key.tobytes(), "parts": parts.tolist(),
-                             "prefix": first.view(np.int64).tolist(), "alone": alone})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("id", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary()), ("parts", pa.list_(pa.int64())),
-                ("prefix", pa.list_(pa.int64())), ("alone", pa.int64())]))
-
-    return sets.mapInArrow(order, "id long, n long, shingles binary, parts array<long>, prefix array<long>, alone long")
-
-
 def could_link(a: str, b: str) -> Column:
     """Whether the sizes, places and counts by part of two sets allow them to link."""
     n, m, most = F.col(f"{a}.n"), F.col(f"{b}.n"), needed(F.col(f"{a}.n"), F.col(f"{b}.n"))
@@ -246,10 +252,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = stored(shingle_sets(docs), "shingle_sets")
     firsts = stored(signed.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("id")), "shingle_sets")
-    fragments = (shared_shingles(docs).groupBy("signature", "n")
-                 .agg(F.sum("shared").alias("shared"), F.collect_list(F.struct("shingles", "sets")).alias("fragments"))
-                 .where(F.col("shared") * 100 >= F.col("n") * PERCENT))
-    sets = stored(prefixes(fragments.join(firsts.where("id is not null"), "signature").select("id", "n", "fragments")),
+    sets = stored(shared_shingles(docs).join(firsts.where("id is not null"), "signature").drop("signature"),
                   "shared_shingles")
     groups = linked_sets(sets)
     found = firsts.join(groups, "id", "left").select("signature", F.coalesce("component", "id").alias("found"))

@@ -27,7 +27,7 @@ def mixed(keys: np.ndarray) -> np.ndarray:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash's base and of its inverse, modulo 2^64."""
-    width = max(20, size.bit_length())
+    width = max(21, size.bit_length())
     if width not in _powers:
         _powers.clear()
         _powers[width] = tuple(np.multiply.accumulate(np.concatenate(
