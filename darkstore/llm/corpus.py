@@ -12,6 +12,8 @@ from darkstore.session import new_run_dir
 
 #: Text handled at once by vectorised code, in bytes of UTF-8.
 SLICE_BYTES = 1 << 20
+#: Rows that Spark hands to Python at once. Its default suits numbers; texts need fewer.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,9 +26,15 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
 
     Later steps then neither recompute it nor depend on the executors that made it.
     """
-    path = new_run_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
