@@ -1,12 +1,10 @@
-"""Heavy hitters with bounded memory (Misra–Gries summaries).
+"""Heavy hitters with bounded memory (Space-Saving summaries).
 
 Each partition keeps at most ``capacity`` counters while it streams its
-values: when a new value arrives and all counters are taken, every counter
-is decreased by the smallest count until one frees up. A counter then
-under-counts its value by at most n_p / (capacity + 1), n_p being the
-partition's rows. Summing the partition summaries gives, for every value, an
-estimate between c − N / (capacity + 1) and c, N being all rows; values
-missing from the merged summary have c ≤ N / (capacity + 1).
+values. When there are more, the smallest go, and values that come later start
+from the largest count that was dropped, since they may have been among them.
+A counter is therefore never below its value's count in the partition, and a
+summary never runs empty, however even the counts are.
 
 Spark does the merging: partition summaries are (value, count) rows reduced
 with a grouped sum, and the top k come from an ordered limit, which keeps only
@@ -23,20 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str,
-                 capacity: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
+def _space_saving(batches: Iterator[pd.DataFrame], column: str,
+                  capacity: int) -> Iterator[pd.DataFrame]:
+    counters, dropped = pd.Series(dtype="int64"), 0
     for pdf in batches:
-        values = pdf[column].dropna()
-        if values.empty:
+        seen = pdf[column].dropna().value_counts()
+        if seen.empty:
             continue
-        counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+        seen = seen + dropped * ~seen.index.isin(counters.index)
+        counters = counters.add(seen, fill_value=0).astype("int64")
         if len(counters) > capacity:
-            # Subtract the (capacity+1)-th largest count from every counter and
-            # drop the ones that reach zero; at most ``capacity`` remain.
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
+            counters = counters.sort_values(ascending=False, kind="stable")
+            dropped = max(dropped, int(counters.iloc[capacity]))
+            counters = counters.iloc[:capacity]
     if len(counters):
         yield pd.DataFrame({column: counters.index.astype(str),
                             "count": counters.values.astype("int64")})
@@ -45,10 +42,10 @@ def _misra_gries(batches: Iterator[pd.DataFrame], column: str,
 def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 2000) -> DataFrame:
     """Approximate the ``k`` most frequent non-NULL values of a text ``column``.
 
-    Returns (column, est_count) for up to ``k`` values, highest first. Each
-    estimate is at most N / (capacity + 1) below the true count.
+    Returns (column, est_count) for ``k`` values (fewer only if there are
+    fewer), highest first. Counts are exact up to ``capacity`` values.
     """
     summaries = df.select(column).mapInPandas(
-        lambda it: _misra_gries(it, column, capacity), f"{column} string, count long")
+        lambda it: _space_saving(it, column, capacity), f"{column} string, count long")
     merged = summaries.groupBy(column).agg(F.sum("count").alias("est_count"))
     return merged.orderBy(F.col("est_count").desc(), F.col(column).asc()).limit(k)

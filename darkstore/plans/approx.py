@@ -1,10 +1,10 @@
 """Approximate monitoring queries that stay cheap over the full order history.
 
-* distinct SKUs per store and day: HyperLogLog++ (``approx_count_distinct``),
+* distinct SKUs per store and day: HyperLogLog (``hll_sketch_agg``),
   a fixed-size sketch per group, merged across partitions;
 * order-value quantiles per day: ``percentile_approx`` (a Greenwald–Khanna
   style summary), bounded rank error, no global sort;
-* most frequent SKUs: Misra–Gries summaries per partition, merged by Spark.
+* most frequent SKUs: Space-Saving summaries per partition, merged by Spark.
 """
 
 from __future__ import annotations
@@ -17,18 +17,18 @@ from darkstore.operators.sketches import heavy_hitters
 from darkstore.plans.star import fact_order_lines
 from darkstore.sources.tables import ORDER_FEED, read_table
 
-# Relative standard deviation of the distinct-count sketch; estimates stay
-# within a few percent even at the tails.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch, as a power of two: a standard error of
+# about 0.8%, and exact counts for small groups.
+DISTINCT_SIZE = 14
 # Accuracy of the quantile summary: rank error about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_skus_per_store_day(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_skus_per_store_day(lines: DataFrame, size: int = DISTINCT_SIZE) -> DataFrame:
     """Estimated distinct non-NULL SKUs per (store, local date) that has lines."""
     return (lines.groupBy("store_id", F.col("order_date_ist").alias("sales_date"))
-                 .agg(F.approx_count_distinct("sku_id", rsd).cast("double")
-                      .alias("est_distinct_skus")))
+                 .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sku_id", size)), F.lit(0))
+                      .cast("double").alias("est_distinct_skus")))
 
 
 def approx_order_value_quantiles(lines: DataFrame,

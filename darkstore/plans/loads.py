@@ -292,11 +292,12 @@ def load_in_batches(feed: DataFrame, root: str, order: Sequence[Column],
     """Merge the feed into a keyed table one arrival day at a time, resumably.
 
     After each batch the merged table is written to ``root/state/batch=<day>``
-    and the day is appended to ``root/progress``. A restarted job reads the
-    progress, starts after the last finished day, and never merges a finished
-    day again; a day interrupted before its progress row is simply redone,
-    which overwrites its own state folder. ``max_batches`` bounds how many
-    days one invocation merges. Returns the current keyed table.
+    and the day is appended to ``root/progress``. Rows may still arrive on the
+    newest day after it was loaded, so a restarted job rebuilds that day from
+    the state before it, then goes on; older days are closed. A day
+    interrupted before its progress row is redone in the same way.
+    ``max_batches`` bounds how many new days one invocation merges. Returns
+    the current keyed table.
     """
     spark = feed.sparkSession
     progress = f"{root}/progress"
@@ -307,14 +308,15 @@ def load_in_batches(feed: DataFrame, root: str, order: Sequence[Column],
     def state_of(day: dt.date) -> str:
         return f"{root}/state/batch={day.isoformat()}"
 
-    state = spark.read.parquet(state_of(done[-1])) if done else None
-    todo = [d for d in arrival_dates(staged) if not done or d > done[-1]]
-    for i, day in enumerate(todo):
-        if max_batches is not None and i >= max_batches:
-            break
+    state = spark.read.parquet(state_of(done[-2])) if len(done) > 1 else None
+    todo = [d for d in arrival_dates(staged) if not done or d >= done[-1]]
+    if max_batches is not None:
+        todo = todo[:max_batches + bool(done)]
+    for day in todo:
         merged = merge_batch(state, arrival_batch(staged, day), order)
         merged.write.mode("overwrite").parquet(state_of(day))
-        spark.createDataFrame([(day,)], "batch_date DATE").write.mode("append").parquet(progress)
+        if day not in done:
+            spark.createDataFrame([(day,)], "batch_date DATE").write.mode("append").parquet(progress)
         state = spark.read.parquet(state_of(day))
     return state
 

@@ -198,7 +198,7 @@ def store_category_mix(lines: DataFrame, skus: DataFrame) -> DataFrame:
     # One window partition per store holds one row per category.
     joined = mix.withColumn("_store_total",
                             F.sum("revenue").over(Window.partitionBy("store_id")))
-    share = F.when(F.col("_store_total") > 0, safe_ratio("revenue", "_store_total"))
+    share = safe_ratio("revenue", "_store_total")
     return joined.select("store_id", "category",
                          F.col("revenue").cast("decimal(38,2)").alias("revenue"),
                          share.alias("share"))
@@ -428,7 +428,7 @@ mix AS (SELECT l.store_id, lower(d.category) AS category,
         GROUP BY l.store_id, lower(d.category)),
 tot AS (SELECT store_id, sum(revenue) AS total FROM mix GROUP BY store_id)
 SELECT m.store_id, m.category, CAST(m.revenue AS DECIMAL(38,2)) AS revenue,
-       CASE WHEN t.total > 0 THEN CAST(m.revenue AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share
+       CASE WHEN t.total <> 0 THEN CAST(m.revenue AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share
 FROM mix m LEFT JOIN tot t ON t.store_id IS NOT DISTINCT FROM m.store_id
 """
 

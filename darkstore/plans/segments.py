@@ -15,7 +15,7 @@ empty segment is reseeded with the store farthest from its own centroid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkstore.plans.sales import store_category_mix
@@ -32,7 +32,8 @@ def mix_vectors(mix: DataFrame) -> tuple[DataFrame, list[str]]:
     Only stores with positive total revenue have shares; categories form the
     dimensions, NULL being one of them.
     """
-    keyed = mix.filter(F.col("share").isNotNull()).withColumn(
+    total = F.sum("revenue").over(Window.partitionBy("store_id"))
+    keyed = mix.withColumn("_total", total).filter("_total > 0").drop("_total").withColumn(
         "_cat", F.coalesce(F.col("category"), F.lit(NULL_CATEGORY)))
     cats = sorted(r["_cat"] for r in keyed.select("_cat").distinct().collect())
     shares = keyed.groupBy("store_id").agg(
