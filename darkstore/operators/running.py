@@ -4,10 +4,9 @@
 group up to and including itself in a total order (a ROWS frame from the start).
 
 A plain window sends each group (or, without groups, the whole table) to one
-task, so one hot group would serialise the job. Groups up to a size bound
-still use a plain window; rows of larger groups are range-partitioned on
-(group keys, order keys): Spark samples split points, so a hot group is spread
-over consecutive chunks of bounded size. Then
+task, so one hot group would serialise the job. Here rows are range-partitioned
+on (group keys, order keys): Spark samples split points, so a hot group is
+spread over consecutive chunks of bounded size. Then
 
 1. each chunk computes running sums of its own rows per group (window over
    group × chunk, bounded by the chunk size);
@@ -50,26 +49,17 @@ def running_sum(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     return df.withColumn(out_col, F.sum(v).over(w))
 
 
-# Groups up to this many rows are summed by a plain window (one task sorts at
-# most this many rows); larger groups are split into range chunks.
-MAX_GROUP_ROWS = 1_000_000
-
-
 def skew_safe_running_sum(df: DataFrame, partition_cols: Sequence[str],
                           order_cols: Sequence[Column], value: str | Column, out_col: str,
-                          chunks: int | None = None,
-                          max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                          chunks: int | None = None) -> DataFrame:
     """Add ``out_col``: the running sum of ``value`` per group in ``order_cols`` order.
 
     ``order_cols`` must make the order total within a group (ties would make
     the running sum depend on row order). NULL values add nothing.
 
-    The input is checkpointed once into the shared folder. Groups of at most
-    ``max_group_rows`` rows use a plain window; larger groups (found with one
-    grouped count) are range-chunked as described in the module notes. The
-    list of large groups has at most rows / ``max_group_rows`` entries, so it
-    is broadcast. ``chunks`` is the number of range partitions; by default the
-    session's shuffle partition count.
+    ``chunks`` is the number of range partitions; by default the session's shuffle
+    partition count. The input is checkpointed first, since finding split points reads it
+    once more.
     """
     spark = df.sparkSession
     from darkstore.session import shared_dir
@@ -78,29 +68,7 @@ def skew_safe_running_sum(df: DataFrame, partition_cols: Sequence[str],
     v = F.col(value) if isinstance(value, str) else value
     keys = list(partition_cols)
     staged = df.withColumn(_VALUE, v).checkpoint(eager=True)
-
-    if not keys:
-        if staged.count() <= max_group_rows:
-            return _windowed(staged, keys, order_cols, out_col).select(*df.columns, out_col)
-        return _chunked(staged, keys, order_cols, out_col, n).select(*df.columns, out_col)
-
-    hot = (staged.groupBy(*keys).count().filter(F.col("count") > max_group_rows)
-                 .select(*keys))
-    if hot.isEmpty():
-        return _windowed(staged, keys, order_cols, out_col).select(*df.columns, out_col)
-    cond = [staged[k].eqNullSafe(hot[k]) for k in keys]
-    small = staged.join(F.broadcast(hot), cond, "left_anti")
-    large = staged.join(F.broadcast(hot), cond, "left_semi")
-    return (_windowed(small, keys, order_cols, out_col).select(*df.columns, out_col)
-            .unionByName(_chunked(large, keys, order_cols, out_col, n)
-                         .select(*df.columns, out_col)))
-
-
-def _windowed(staged: DataFrame, keys: list[str], order_cols: Sequence[Column],
-              out_col: str) -> DataFrame:
-    w = (Window.partitionBy(*keys).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return staged.withColumn(out_col, F.coalesce(F.sum(_VALUE).over(w), F.lit(0)))
+    return _chunked(staged, keys, order_cols, out_col, n).select(*df.columns, out_col)
 
 
 def _chunked(staged: DataFrame, keys: list[str], order_cols: Sequence[Column], out_col: str,

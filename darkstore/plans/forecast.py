@@ -7,6 +7,9 @@ training days (zero days included). The quantile level is learnt: each
 candidate is fitted on the earlier training days and scored on the later
 ones, and the best level is refitted on all training days.
 
+A requirement needs the units to expect in all, which a median-like forecast
+puts far too low for sparse demand, so stock is planned from the mean.
+
 Everything runs per pair with built-in aggregates: the daily grid is one
 generated row per pair and day, and ``percentile`` over a pair sees at most
 one value per training day.
@@ -16,12 +19,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darkstore.plans.allocation import AllocationInputs, network_allocation
-from darkstore.plans.star import closing_inventory, fact_order_lines
-from darkstore.sources.tables import INVENTORY_SNAPSHOTS, ORDER_FEED, read_table
+from darkstore.plans.allocation import (
+    RUN_DATE,
+    AllocationInputs,
+    candidate_warehouses_query,
+    is_usable_lot,
+    network_allocation,
+)
+from darkstore.plans.star import closing_inventory, dim_sku, fact_order_lines
+from darkstore.sources.tables import (
+    EXPIRY_STOCK,
+    INVENTORY_SNAPSHOTS,
+    ORDER_FEED,
+    SKU_MASTER,
+    read_table,
+)
 
 TRAIN_START = dt.date(2026, 4, 1)
 TRAIN_END = dt.date(2026, 4, 10)
@@ -96,16 +111,24 @@ def demand_forecast(lines: DataFrame, train_start: dt.date = TRAIN_START,
         *PAIR, F.col("day").alias("sales_date"), F.col("daily_demand").alias("predicted_units"))
 
 
+def expected_daily_demand(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per pair with lines from ``start`` to ``end``: its mean units per day, at least 0."""
+    within = lines.filter(F.col("order_date_ist").between(F.lit(start), F.lit(end))
+                          & F.col("store_id").isNotNull() & F.col("sku_id").isNotNull())
+    mean = F.coalesce(F.sum("quantity"), F.lit(0)) / F.lit(float((end - start).days + 1))
+    return within.groupBy(*PAIR).agg(F.greatest(mean, F.lit(0.0)).alias("daily_demand"))
+
+
 def forecast_requirement(lines: DataFrame, closing: DataFrame, as_of: dt.date = FORECAST_END,
                          history_days: int = 14, cover_days: int = 4) -> DataFrame:
     """Units each pair should receive: forecast demand over ``cover_days`` net of stock.
 
-    The model is fitted on the ``history_days`` up to ``as_of``; the stock is the
+    Demand is expected from the ``history_days`` up to ``as_of``; the stock is the
     closing quantity on ``as_of`` (0 when unknown). Requirement is rounded up
     and never negative; it is one row per pair.
     """
     start = as_of - dt.timedelta(days=history_days - 1)
-    model = fit_daily_demand(lines, start, as_of)
+    model = expected_daily_demand(lines, start, as_of)
     stock = closing.filter(F.col("snapshot_date") == F.lit(as_of)).select(*PAIR, "closing_qty")
     joined = model.join(stock, PAIR, "left")
     need = F.ceil(F.col("daily_demand") * cover_days) - F.coalesce(F.col("closing_qty"), F.lit(0))
@@ -123,6 +146,57 @@ def forecast_driven_allocation(lines: DataFrame, closing: DataFrame, stock: Data
                               run_date=as_of)
 
 
+def stockout_lost_sales(lines: DataFrame, closing: DataFrame, skus: DataFrame) -> DataFrame:
+    """Units that stores could not sell on days they closed without stock.
+
+    Such a day's forecast is what the pair sold on average on days that it closed with stock, 0
+    if there are none. Days without sales count as 0, as do days with more returns than sales.
+    Returns one row per store and lower-case category (NULL for SKUs outside ``skus``).
+    """
+    sold = F.greatest(F.coalesce(F.col("units"), F.lit(0)), F.lit(0))
+    daily = daily_units(lines).withColumnRenamed("day", "snapshot_date")
+    usual = F.avg(F.when(F.col("closing_qty") > 0, F.col("sold"))).over(Window.partitionBy(*PAIR))
+    days = (closing.select(*PAIR, "snapshot_date", "closing_qty")
+            .join(daily, [*PAIR, "snapshot_date"], "left").withColumn("sold", sold)
+            .withColumn("forecast", F.coalesce(usual, F.lit(0.0))).filter("closing_qty = 0"))
+    per_pair = days.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("sold").alias("sold"), F.sum("forecast").alias("forecast"),
+        F.sum(F.greatest(F.col("forecast") - F.col("sold"), F.lit(0.0))).alias("lost"))
+    return (per_pair.join(skus.select("sku_id", F.lower("category").alias("category")), "sku_id", "left")
+            .groupBy("store_id", "category")
+            .agg(F.sum("days").alias("stockout_days"), F.sum("sold").cast("bigint").alias("units_sold"),
+                 F.sum("forecast").alias("forecast_units"), F.sum("lost").alias("lost_units")))
+
+
+def expiry_writeoff_risk(stock: DataFrame, candidates: DataFrame, lines: DataFrame,
+                         run_date: dt.date = RUN_DATE, history_days: int = 7) -> DataFrame:
+    """Warehouse stock that store demand cannot absorb before its picking date.
+
+    Demand is the mean of the ``history_days`` before ``run_date``, summed over the stores that
+    the warehouse may supply. Stock leaves by picking date, the earliest first, so what is at
+    risk is the largest surplus of units due by some date over the demand until then.
+    """
+    lot = ["mh_id", "product_variant_id"]
+    dated = (stock.filter(is_usable_lot() & F.col("picking_date").isNotNull())
+             .groupBy(F.col("store_id").alias("mh_id"), F.col("sku").alias("product_variant_id"), "picking_date")
+             .agg(F.sum("available_qty").alias("units")))
+    demand = expected_daily_demand(lines, run_date - dt.timedelta(days=history_days),
+                                   run_date - dt.timedelta(days=1))
+    wanted = (candidates.select(*lot, "store_id").distinct()
+              .join(demand.withColumnRenamed("sku_id", "product_variant_id"), ["store_id", "product_variant_id"])
+              .groupBy(*lot).agg(F.sum("daily_demand").alias("daily_demand")))
+    due = F.sum("units").over(Window.partitionBy(*lot).orderBy("picking_date"))
+    days = F.greatest(F.datediff("picking_date", F.lit(run_date)), F.lit(0))
+    surplus = F.max(F.col("due") - F.col("daily_demand") * days)
+    return (dated.withColumn("due", due).join(wanted, lot, "left")
+            .withColumn("daily_demand", F.coalesce("daily_demand", F.lit(0.0)))
+            .groupBy(*lot, "daily_demand").agg(F.sum("units").alias("dated_units"), surplus.alias("surplus"))
+            .filter("dated_units > 0")
+            .select(*lot, "dated_units", "daily_demand",
+                    F.least(F.greatest("surplus", F.lit(0.0)), F.col("dated_units").cast("double"))
+                    .alias("at_risk_units")))
+
+
 def mean_absolute_error(forecast: DataFrame, lines: DataFrame) -> tuple[float, float]:
     """MAE of a forecast against actual daily units, and of the training-mean baseline."""
     start, end = (forecast.agg(F.min("sales_date"), F.max("sales_date")).first())
@@ -149,3 +223,16 @@ def forecast_driven_allocation_query(spark: SparkSession, folder: str) -> DataFr
         fact_order_lines(read_table(spark, folder, ORDER_FEED)),
         closing_inventory(read_table(spark, folder, INVENTORY_SNAPSHOTS)),
         i.stock, i.base, i.purchase_orders, i.sku_lanes, i.store_lanes)
+
+
+def stockout_lost_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+    return stockout_lost_sales(
+        fact_order_lines(read_table(spark, folder, ORDER_FEED)),
+        closing_inventory(read_table(spark, folder, INVENTORY_SNAPSHOTS)),
+        dim_sku(read_table(spark, folder, SKU_MASTER)))
+
+
+def expiry_writeoff_risk_query(spark: SparkSession, folder: str) -> DataFrame:
+    return expiry_writeoff_risk(
+        read_table(spark, folder, EXPIRY_STOCK), candidate_warehouses_query(spark, folder),
+        fact_order_lines(read_table(spark, folder, ORDER_FEED)))

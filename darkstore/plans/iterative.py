@@ -20,6 +20,8 @@ checkpointed into the shared folder to cut lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +39,13 @@ from darkstore.plans.allocation import (
 from darkstore.session import shared_dir
 
 
-def iterative_allocation(tiered: DataFrame, max_rounds: int = 50) -> DataFrame:
+def iterative_allocation(tiered: DataFrame) -> DataFrame:
     """Per allocatable edge: single-shot and exact iterative allocation.
 
     ``tiered`` has the columns of ``priority_tiers``. Returns one row per edge
     with single_pass_alloc (round one), final_alloc (all rounds), rounds (last
     round that gave the edge stock, 0 if none), the pair's total and unmet
-    units, and converged (True when the last round handed out nothing).
+    units, and converged (always True: rounds go on until one hands out nothing).
     """
     spark = tiered.sparkSession
     shared_dir(spark)
@@ -55,8 +57,7 @@ def iterative_allocation(tiered: DataFrame, max_rounds: int = 50) -> DataFrame:
         F.lit(0).cast("bigint").alias("allocated"),
         F.lit(0).cast("bigint").alias("single_pass_alloc"),
         F.lit(0).alias("last_round")).checkpoint(eager=True)
-    converged = False
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         active = (F.col("remaining_req") > 0) & (F.col("remaining_qty") > 0)
         staged = (state.withColumn("_active", active)
                        .withColumn("mh_inventory_qty", F.col("remaining_qty")))
@@ -81,7 +82,6 @@ def iterative_allocation(tiered: DataFrame, max_rounds: int = 50) -> DataFrame:
         handed = nxt.agg(F.sum("round_alloc")).first()[0] or 0
         state = nxt.drop("round_alloc")
         if handed == 0:
-            converged = True
             break
     return state.select(
         *EDGE, "priority_tier", F.col("pool_qty").alias("mh_inventory_qty"),
@@ -92,7 +92,7 @@ def iterative_allocation(tiered: DataFrame, max_rounds: int = 50) -> DataFrame:
         (F.col("original_req") - F.col("remaining_req")).cast("bigint")
         .alias("store_total_allocated"),
         F.col("remaining_req").cast("bigint").alias("store_unmet"),
-        F.lit(converged).alias("converged"))
+        F.lit(True).alias("converged"))
 
 
 def iterative_allocation_gain(edges: DataFrame) -> DataFrame:

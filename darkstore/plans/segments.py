@@ -84,7 +84,7 @@ def seed_centroids(vectors: DataFrame, k: int) -> list[list[float]]:
     return centroids
 
 
-def kmeans(vectors: DataFrame, k: int = 6, max_iter: int = 100) -> DataFrame:
+def kmeans(vectors: DataFrame, k: int = 6) -> DataFrame:
     """(store_id, segment) from Lloyd's algorithm over ``vectors`` (store_id, v).
 
     Each iteration is one grouped aggregation: the members' mean per segment
@@ -99,7 +99,7 @@ def kmeans(vectors: DataFrame, k: int = 6, max_iter: int = 100) -> DataFrame:
         return vectors.select("store_id", F.lit(0).alias("segment"))
     dims = len(centroids[0])
     previous = None
-    for _ in range(max_iter):
+    while True:
         segment = nearest(F.col("v"), centroids)
         moved = (F.count_if(segment != nearest(F.col("v"), previous)) if previous is not None
                  else F.count(F.lit(1)))
@@ -109,15 +109,17 @@ def kmeans(vectors: DataFrame, k: int = 6, max_iter: int = 100) -> DataFrame:
                        .collect())
         means = {r["segment"]: [r[f"d{i}"] for i in range(dims)] for r in rows}
         changed = sum(r["_moved"] for r in rows)
-        if previous is not None and changed == 0 and len(means) == len(centroids):
-            break
-        updated = []
+        updated, reseeded = [], False
         for j, c in enumerate(centroids):
             if j in means:
                 updated.append(means[j])
             else:
                 # Empty segment: reseed with the store farthest from the other centroids.
-                updated.append(_farthest(vectors, list(means.values())) or c)
+                far = _farthest(vectors, list(means.values()))
+                reseeded |= far is not None
+                updated.append(far or c)
+        if previous is not None and changed == 0 and not reseeded:
+            break
         previous, centroids = centroids, updated
     return vectors.select("store_id", nearest(F.col("v"), centroids).cast("int").alias("segment"))
 

@@ -157,14 +157,16 @@ def fact_orders_literal_dedup(feed: DataFrame) -> DataFrame:
 # folder under the shared folder, and returns the table read back by name.
 
 DATABASE = "darkstore"
-ORDER_BUCKETS = 8
+ORDER_LAYOUT = {"partition_by": ["order_date_ist"], "bucket_by": ["order_id"],
+                "sort_by": ["order_id"]}
 
 LAYOUT = {
     "dim_store": {},
     "dim_sku": {},
     "closing_inv_snapshot": {"partition_by": ["snapshot_date"]},
-    "orders": {"bucket_by": ["order_id"], "buckets": ORDER_BUCKETS, "sort_by": ["order_id"]},
-    "order_lines": {"bucket_by": ["order_id"], "buckets": ORDER_BUCKETS, "sort_by": ["order_id"]},
+    "orders": ORDER_LAYOUT,
+    "order_lines": ORDER_LAYOUT,
+    "allocation_ledger": {},
 }
 
 

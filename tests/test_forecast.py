@@ -46,3 +46,42 @@ def test_forecast_driven_allocation_respects_stock_and_demand(spark):
     base_pairs = read_table(spark, folder, "planning_base").select(
         "store_id", "product_variant_id").distinct().count()
     assert ledger.select("store_id", "product_variant_id").distinct().count() == base_pairs
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
+def test_expected_demand_adds_up_to_later_sales(spark, folder):
+    lines = fact_order_lines(read_table(spark, table_folder(folder), "order_feed")).cache()
+    expected = forecast.expected_daily_demand(lines, forecast.TRAIN_START, forecast.TRAIN_END)
+    total = expected.agg(F.sum("daily_demand")).first()[0] * 4
+    held_out = F.col("order_date_ist").between(F.lit(forecast.FORECAST_START), F.lit(forecast.FORECAST_END))
+    sold = lines.filter(held_out).agg(F.sum("quantity")).first()[0]
+    assert 0.8 * sold <= total <= 1.2 * sold, (total, sold)
+
+
+def test_lost_sales_follow_days_with_stock(spark):
+    day = lambda d: dt.date(2026, 4, d)
+    lines = spark.createDataFrame(
+        [("S", "K", 4, day(1)), ("S", "K", 2, day(2)), ("S", "K", 1, day(3)), ("S", "L", 9, day(3))],
+        "store_id string, sku_id string, quantity long, order_date_ist date")
+    closing = spark.createDataFrame(
+        [("S", "K", day(1), 5), ("S", "K", day(2), 1), ("S", "K", day(3), 0), ("S", "K", day(4), 0),
+         ("S", "L", day(3), 0), ("S", "L", day(4), None)],
+        "store_id string, sku_id string, snapshot_date date, closing_qty long")
+    skus = spark.createDataFrame([("K", "Dairy")], "sku_id string, category string")
+    got = forecast.stockout_lost_sales(lines, closing, skus)
+    assert {tuple(r) for r in got.collect()} == {("S", "dairy", 2, 1, 6.0, 5.0), ("S", None, 1, 9, 0.0, 0.0)}
+
+
+def test_stock_beyond_demand_is_at_risk(spark):
+    day = lambda d: dt.date(2026, 4, d)
+    stock = spark.createDataFrame(
+        [("W", "K", day(16), 10, "good", "warehouse"), ("W", "K", day(24), 5, "good", "warehouse"),
+         ("W", "K", None, 99, "good", "warehouse"), ("W", "L", day(10), 3, "deep", "warehouse")],
+        "store_id string, sku string, picking_date date, available_qty long, inv_bucket string, store_type string")
+    candidates = spark.createDataFrame([("S", "K", "W"), ("T", "K", "W")],
+                                       "store_id string, product_variant_id string, mh_id string")
+    lines = spark.createDataFrame([("S", "K", 14, day(9)), ("T", "K", 7, day(13)), ("S", "K", 70, day(14))],
+                                  "store_id string, sku_id string, quantity long, order_date_ist date")
+    # Three units a day: of the ten due in two days, four stay; the rest sells by the 24th.
+    got = forecast.expiry_writeoff_risk(stock, candidates, lines)
+    assert {tuple(r) for r in got.collect()} == {("W", "K", 15, 3.0, 4.0), ("W", "L", 3, 0.0, 3.0)}

@@ -41,8 +41,8 @@ def test_grouped_running_sum_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "grp string, tier int, sid string, v int")
     order = [F.col("tier").asc(), F.col("sid").asc()]
-    # The hot group exceeds the bound and is chunked; the others use a window.
-    out = skew_safe_running_sum(df, ["grp"], order, "v", "cum", chunks=7, max_group_rows=100)
+    # The hot group spans several chunks, and most chunks hold several groups.
+    out = skew_safe_running_sum(df, ["grp"], order, "v", "cum", chunks=7)
     assert_rows_equal(out.collect(), _brute(rows, grouped=True))
     plain = skew_safe_running_sum(df, ["grp"], order, "v", "cum")
     assert_rows_equal(plain.collect(), _brute(rows, grouped=True))
@@ -53,7 +53,7 @@ def test_global_running_sum_matches_brute_force(spark):
     rows = [(g, t, f"{g}:{s}", v) for g, t, s, v in _rows()]
     df = spark.createDataFrame(rows, "grp string, tier int, sid string, v int")
     out = skew_safe_running_sum(df, [], [F.col("tier").asc(), F.col("sid").asc()],
-                                "v", "cum", chunks=5, max_group_rows=1000)
+                                "v", "cum", chunks=5)
     expected = _brute([("all",) + r[1:] for r in rows], grouped=True)
     got = [(None,) + tuple(r)[1:] for r in out.collect()]
     assert_rows_equal([g[1:] for g in got], [e[1:] for e in expected])
