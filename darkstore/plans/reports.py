@@ -78,24 +78,20 @@ def line_header_revenue(kept: DataFrame, start: dt.date | None = None,
     """Line revenue per (header store, sku_id) from deduplicated lines with order_ts.
 
     Each line is counted once per header of its order, under that header's
-    store. Headers are one small set per order (a grouped aggregate with
-    map-side partial merging), joined back to the lines on order_id; the join
-    is a sort-merge join that adaptive execution splits if one order is hot.
+    store. Headers are counted per (order, store) before they meet the lines,
+    so an order id with very many timestamps gives a line one row per store,
+    not one per header. Adaptive execution splits the join if one order is hot.
     Both sides read the same deduplication shuffle, which Spark reuses.
     """
-    hs = F.collect_set(F.struct("order_ts", "store_id")).alias("_hdrs")
-    headers = kept.groupBy("order_id").agg(hs)
+    headers = kept.select("order_id", "order_ts", "store_id").distinct()
+    if start is not None:
+        headers = headers.filter(local_date("order_ts") >= F.lit(start))
+    if end is not None:
+        headers = headers.filter(local_date("order_ts") <= F.lit(end))
+    per_store = headers.groupBy("order_id", "store_id").agg(F.count(F.lit(1)).alias("_headers"))
     priced = kept.select("order_id", "sku_id", line_revenue().alias("revenue"))
-    expanded = (priced.join(headers, "order_id")
-                      .select("sku_id", "revenue", F.explode("_hdrs").alias("h")))
-    if start is not None or end is not None:
-        hdate = local_date(F.col("h.order_ts"))
-        if start is not None:
-            expanded = expanded.filter(hdate >= F.lit(start))
-        if end is not None:
-            expanded = expanded.filter(hdate <= F.lit(end))
-    return (expanded.groupBy(F.col("h.store_id").alias("store_id"), "sku_id")
-                    .agg(F.sum("revenue").alias("revenue")))
+    return (priced.join(per_store, "order_id").groupBy("store_id", "sku_id")
+                  .agg(F.sum(F.col("revenue") * F.col("_headers")).alias("revenue")))
 
 
 def _city_category(pairs: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:

@@ -128,10 +128,12 @@ def sku_abc_classes(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.
     """A/B/C classes by cumulative share of line revenue, largest SKUs first.
 
     The cumulative revenue is a running sum over every SKU in one global order;
-    it is computed chunk by chunk, so no task sees the whole catalogue.
+    it is computed chunk by chunk, so no task sees the whole catalogue. The
+    revenue per SKU is checkpointed, so the total needs no second pass over the lines.
     """
+    shared_dir(lines.sparkSession)
     per_sku = (lines.groupBy("sku_id").agg(F.sum(line_revenue()).alias("revenue"))
-                    .filter(F.col("revenue").isNotNull()))
+                    .filter(F.col("revenue").isNotNull()).checkpoint(eager=True))
     total = per_sku.agg(F.sum("revenue")).scalar()
     cum = skew_safe_running_sum(per_sku, [],
                                 [F.col("revenue").desc(), F.col("sku_id").asc_nulls_last()],
@@ -145,16 +147,14 @@ def sku_abc_classes(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:
-    """One row per order with its set of non-NULL SKUs (possibly empty).
+    """The distinct (order_id, sku_id) rows of the lines.
 
-    ``collect_set`` merges partial sets on the map side, so a large order is
-    combined before its shuffle. The baskets are checkpointed into the shared
-    folder: the affinity job reads them three times, and they are far smaller
-    than the lines.
+    They stay rows, so an order of any size is spread over tasks. They are
+    checkpointed into the shared folder: the affinity job reads them several
+    times, and they are far smaller than the lines.
     """
     shared_dir(lines.sparkSession)
-    baskets = lines.groupBy("order_id").agg(F.collect_set("sku_id").alias("skus"))
-    return baskets.checkpoint(eager=True)
+    return lines.select("order_id", "sku_id").distinct().checkpoint(eager=True)
 
 
 def sku_pair_affinity(lines: DataFrame, min_orders: int = 20) -> DataFrame:
@@ -163,12 +163,13 @@ def sku_pair_affinity(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     A pair can only reach ``min_orders`` if both SKUs do, so baskets are first
     cut down to frequent SKUs (a semi-join; Spark broadcasts the SKU list only
     below its size threshold). Pairs are then formed within each order by a
-    self-join on order_id and counted with map-side partial aggregation; an
-    order's pairs grow with its number of frequent SKUs, not with the data.
+    self-join on order_id, which adaptive execution splits if one order is hot,
+    and counted with map-side partial aggregation; an order's pairs grow with
+    its number of frequent SKUs, not with the data.
     """
     baskets = order_baskets(lines)
-    n_orders = baskets.count()
-    items = baskets.select("order_id", F.explode("skus").alias("sku_id"))
+    n_orders = baskets.select("order_id").distinct().count()
+    items = baskets.filter(F.col("sku_id").isNotNull())
     per_sku = items.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders_x"))
     frequent = per_sku.filter(F.col("orders_x") >= min_orders)
     kept = items.join(frequent.select("sku_id"), "sku_id", "left_semi")

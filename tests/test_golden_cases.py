@@ -92,6 +92,19 @@ def test_revenue_by_city_category(spark):
     assert got.first()["revenue"] == D("180.00")
 
 
+def test_lines_count_once_per_header_of_their_order(spark):
+    # A made-up placeholder order: 300 lines, each at a time of its own, in two stores.
+    rows = [("O", f"2026-04-06 10:{i // 60:02}:{i % 60:02}", f"S{1 + i % 2}", f"K{i}", 1, "1.00", None)
+            for i in range(300)]
+    feed = spark.createDataFrame(rows, "order_id string, order_ts string, store_id string, "
+                                       "sku_id string, quantity long, unit_price string, promo string")
+    feed = feed.withColumns({"order_ts": F.col("order_ts").cast("timestamp_ntz"),
+                             "unit_price": F.col("unit_price").cast("decimal(18,2)")})
+    got = reports.line_header_revenue(star.lines_from_feed(feed))
+    assert got.count() == 600
+    assert {r["revenue"] for r in got.collect()} == {D("150.00")}
+
+
 def test_top_skus_keep_ties(spark):
     lines = star.fact_order_lines(_feed(spark))
     got = reports.top_skus_per_store(lines)
