@@ -23,6 +23,8 @@ from darkstore.llm.corpus import read_text_table, stored, text_column, text_offs
 ORDER = 5
 #: n-grams that are broadcast at once, 12 bytes each.
 PART = 4_000_000
+#: Bits in the map of trusted ids that every executor gets, 8 MB.
+MAP_BITS = 1 << 26
 #: Share of the trusted text of a language that its limit accepts, and the slack above it.
 QUANTILE, SLACK = 0.99, 1.1
 #: Trusted documents that set the limits instead of training the model: one in so many.
@@ -178,6 +180,22 @@ def perplexities(docs: DataFrame, bits: DataFrame, order: int) -> DataFrame:
                          .alias("perplexity"))
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """doc_id and text of the ``docs`` whose doc_id is in ``trusted``.
+
+    A map of fixed size, with a bit for each hashed id, spares most other texts the shuffle. The
+    join behind it is exact.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(MAP_BITS))
+    part, place = F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit)
+    marks = trusted.groupBy(part).agg(F.bitmap_construct_agg(place).alias("marks"))
+    octet = F.conv(F.hex(F.substring("marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    power = F.pow(F.lit(2), place % 8).cast("int")
+    marked = docs.select("doc_id", "text", part).join(F.broadcast(marks), "part").where(octet.bitwiseAND(power) > 0)
+    # An inner join: Spark would move a semi-join before the map.
+    return marked.select("doc_id", "text").join(trusted.select("doc_id").distinct(), "doc_id")
+
+
 def classify_quality(docs: DataFrame, trusted: DataFrame, order: int = ORDER) -> DataFrame:
     """doc_id, lang, perplexity, the limit of its language and kept for every row of ``docs``.
 
@@ -186,7 +204,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, order: int = ORDER) ->
     a limit (null is one) takes the highest limit of the others; without any limit all is kept.
     Repeated rows are judged alike, and an empty table gives an empty result.
     """
-    chosen = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = trusted_texts(docs, trusted)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     counts = stored(gram_counts(chosen.where(~held_out), order), "gram_counts")
     asked = stored(gram_counts(docs, order).select("gram"), "grams")

@@ -159,3 +159,11 @@ def test_pipeline_keeps_one_of_each_text(spark):
     docs = read_text_table(spark, table_folder("sf0.001"), "documents")
     kept = found.select("doc_id").distinct().count()
     assert 0.8 * docs.count() < kept <= docs.select("text").distinct().count()
+
+
+def test_trusted_texts_are_those_with_a_trusted_id(spark):
+    docs = spark.range(1000).selectExpr("nullif(id, 7) AS doc_id", "concat('text ', id) AS text", "'x' AS part")
+    trusted = spark.range(0, 2000, 7).selectExpr("id AS doc_id")
+    got = perplexity.trusted_texts(docs, trusted.union(trusted)).collect()
+    assert sorted(map(tuple, got)) == [(i, f"text {i}") for i in range(0, 1000, 7) if i != 7]
+    assert perplexity.trusted_texts(docs, trusted.limit(0)).count() == 0
