@@ -30,6 +30,7 @@ from darkstore.plans.allocation import (
     network_allocation,
 )
 from darkstore.plans.star import closing_inventory, dim_sku, fact_order_lines
+from darkstore.session import shared_dir
 from darkstore.sources.tables import (
     EXPIRY_STOCK,
     INVENTORY_SNAPSHOTS,
@@ -83,19 +84,16 @@ def choose_level(daily: DataFrame, pairs: DataFrame, start: dt.date, end: dt.dat
     return min(levels, key=lambda q: (errors[str(q)], abs(q - 0.5)))
 
 
-def forecast_pairs(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Pairs with at least one line in the training days."""
-    d = F.col("order_date_ist")
-    return (lines.filter(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull()
-                         & (d >= F.lit(start)) & (d <= F.lit(end)))
-                 .select(*PAIR).distinct())
-
-
 def fit_daily_demand(lines: DataFrame, start: dt.date = TRAIN_START,
                      end: dt.date = TRAIN_END) -> DataFrame:
-    """Per pair: the learnt daily demand from lines between ``start`` and ``end``."""
-    pairs = forecast_pairs(lines, start, end)
-    daily = daily_units(lines.filter(F.col("order_date_ist").between(F.lit(start), F.lit(end))))
+    """Per pair: the learnt daily demand from lines between ``start`` and ``end``.
+
+    The daily units are checkpointed, since every step of the model reads them.
+    """
+    shared_dir(lines.sparkSession)
+    within = lines.filter(F.col("order_date_ist").between(F.lit(start), F.lit(end)))
+    daily = daily_units(within).checkpoint(eager=True)
+    pairs = daily.select(*PAIR).distinct()
     level = choose_level(daily, pairs, start, end)
     fitted = _fit(daily_series(daily, pairs, start, end), [level])
     return fitted.select(*PAIR, F.greatest(F.col(f"q{int(level * 100)}"), F.lit(0.0))

@@ -17,7 +17,8 @@ from tests.conftest import table_folder
 def test_forecast_beats_the_mean_baseline(spark, folder):
     lines = fact_order_lines(read_table(spark, table_folder(folder), "order_feed")).cache()
     fc = forecast.demand_forecast(lines).cache()
-    pairs = forecast.forecast_pairs(lines, forecast.TRAIN_START, forecast.TRAIN_END).count()
+    training = F.col("order_date_ist").between(F.lit(forecast.TRAIN_START), F.lit(forecast.TRAIN_END))
+    pairs = lines.filter(training).select("store_id", "sku_id").dropna().distinct().count()
     assert fc.count() == pairs * 4
     assert fc.filter(F.col("predicted_units") < 0).count() == 0
     assert fc.select("sales_date").distinct().count() == 4
