@@ -231,7 +231,7 @@ def export_order_lines(lines: DataFrame, url: str, table: str, batch_size: int =
                        properties: dict[str, str] | None = None) -> DataFrame:
     """Replace ``table`` in the database at ``url`` with the order lines; read it back."""
     jdbc_sink(lines, url, table, batch_size, properties)
-    back = jdbc_table(lines.sparkSession, url, table, properties)
+    back = jdbc_table(lines.sparkSession, url, table, properties, split_by="order_id")
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                          for f in lines.schema.fields])
 

@@ -64,6 +64,7 @@ def test_export_round_trip(spark):
     folder = table_folder(SMALL)
     back = loads.export_order_lines_to_database_query(spark, folder)
     assert_rows_equal(back.collect(), star.fact_order_lines_query(spark, folder).collect())
+    assert back.rdd.getNumPartitions() > 1
     # Exporting again replaces the table instead of appending.
     again = loads.export_order_lines_to_database_query(spark, folder)
     assert again.count() == back.count()
