@@ -142,7 +142,47 @@ def test_repeated_passages(spark):
     assert passages.cut_repeated_passages(spark, odd, "").count() >= odd.count() - 2
 
 
-def test_best_runs():
-    equal = np.array([0, *[1] * 40, 0, *[1] * 40, *[0] * 10, *[1] * 30, 0, 1])
-    assert passages.best_runs(equal) == [(1, 82), (92, 122), (123, 124)]
-    assert passages.best_runs(np.zeros(5, int)) == []
+def changed_copies(rng: random.Random) -> list[tuple[list[str], list[str]]]:
+    """Passages of 50 to 100 words, and copies with words changed, added or left out inside."""
+    pairs = []
+    for size, changes, added, missing in (
+            (50, [7], [], []), (50, [25], [], []), (60, [30], [], []), (100, [33, 67], [], []), (90, [], [45], []),
+            (52, [], [20], []), (90, [], [], [45]), (100, [30], [65], [])):
+        passage = prose(rng, size, 10**6).split()
+        copy = ["other" if i in changes else word for i, word in enumerate(passage) if i not in missing]
+        for i in added:
+            copy.insert(i, "more")
+        pairs.append((passage, copy))
+    return pairs
+
+
+def test_changed_copies_are_whole_passages():
+    rng = random.Random(4)
+    for passage, copy in changed_copies(rng):
+        a, b = (prose(rng, n, 10**6).split() + part + prose(rng, 200, 10**6).split()
+                for n, part in ((130, copy), (70, passage)))
+        words = {w: i for i, w in enumerate({*a, *b})}
+        a, b = (np.array([words[w] for w in text], np.uint32) for text in (a, b))
+        for seed in (130 << 32 | 70, 130 + len(copy) - 5 << 32 | 70 + len(passage) - 5):
+            assert passages.common_passages(a, b, [seed]) == [(130, 130 + len(copy), 70)]
+
+
+def test_changed_copies_are_found(spark):
+    rng = random.Random(6)
+    pairs = changed_copies(rng)
+    texts = [" ".join([prose(rng, 40, 10**6), *part, prose(rng, 40, 10**6)])
+             for side in (0, 1) for part in (pair[side] for pair in pairs)]
+    found = {r.doc_id: r for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    for i, (_, copy) in enumerate(pairs, len(pairs)):
+        assert (found[i].start, found[i].end) == (40, 40 + len(copy))
+
+
+def test_unlike_stretches_are_no_passage():
+    words = np.arange(400, dtype=np.uint32)
+    other = words.copy()
+    other[20:400:20] += 1000  # one word in 20 is different: a similarity of 0.6
+    assert passages.common_passages(words, other, [0]) == []
+    other = words.copy()
+    other[200:230] += 1000
+    other[240:] += 1000  # a short match after 30 different words stays out
+    assert passages.common_passages(words, other, [0]) == [(0, 200, 0)]
