@@ -177,6 +177,17 @@ def test_changed_copies_are_found(spark):
         assert (found[i].start, found[i].end) == (40, 40 + len(copy))
 
 
+def test_all_copies_in_a_document_are_found(spark):
+    rng = random.Random(8)
+    notice = prose(rng, 55, 10**6)
+    own = [prose(rng, 60, 10**6) for _ in range(12)]
+    texts = [notice + " " + prose(rng, 60, 10**6), " ".join(f"{part} {notice}" for part in own)]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == {(1, 60 + 115 * i, 115 + 115 * i) for i in range(12)}
+    cut = {r.doc_id: r.text for r in passages.cut_repeated_passages(spark, documents(spark, texts), "").collect()}
+    assert cut[0] == texts[0] and cut[1].split() == " ".join(own).split()
+
+
 def test_unlike_stretches_are_no_passage():
     words = np.arange(400, dtype=np.uint32)
     other = words.copy()
