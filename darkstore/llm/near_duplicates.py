@@ -111,8 +111,9 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
                 ["range", "shingles", "sets"])
 
         for _, packed, own, n in set_batches(batches):
-            if held and (held + len(packed) > PACKED or texts + len(own) > SETS):
-                yield out()
+            if held + len(packed) > PACKED or texts + len(own) > SETS:
+                if held:
+                    yield out()
                 kept, signatures, sizes, known, texts, held = [], [], [], set(), 0, 0
             _, first = np.unique(own, return_index=True)
             new = np.zeros(len(own), bool)

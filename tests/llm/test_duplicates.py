@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from darkstore.llm import exact_duplicates as exact
 from darkstore.llm import near_duplicates as near
@@ -188,6 +189,17 @@ def test_all_copies_in_a_document_are_found(spark):
     assert cut[0] == texts[0] and cut[1].split() == " ".join(own).split()
 
 
+@pytest.mark.parametrize("filler", ["a title", " "])
+def test_many_texts_without_shingles_before_others(spark, filler):
+    rng = random.Random(11)
+    passage = prose(rng, 80, 10**6)
+    late = documents(spark, [passage, passage + " and more"], 70_000).select("doc_id", "text")
+    docs = spark.range(70_000).select(F.col("id").alias("doc_id"), F.lit(filler).alias("text")).union(late).coalesce(1)
+    assert [(r.doc_id, r.source_id) for r in passages.repeated_passages(docs).collect()] == [(70_001, 70_000)]
+    linked = near.near_duplicates(docs).where("doc_id >= 70000").collect()
+    assert {r.component_id for r in linked} == {70_000}
+
+
 def test_unlike_stretches_are_no_passage():
     words = np.arange(400, dtype=np.uint32)
     other = words.copy()
