@@ -3,7 +3,8 @@
 The model is an interpolated modified Kneser-Ney model over the bytes of UTF-8 text. Counts of
 the trusted text are grouped and joined as tables that Spark shards by n-gram. They give a
 probability to every n-gram that occurs in the corpus. That table can outgrow a machine, so
-documents meet it in parts of bounded size, and their surprise is summed over the parts.
+documents meet it in parts of bounded size, and their surprise is summed over the parts. Equal
+rows are summed as one and then take their number again.
 A document is kept where its perplexity is usual for trusted text of its language.
 """
 
@@ -166,16 +167,18 @@ def perplexities(docs: DataFrame, bits: DataFrame, order: int) -> DataFrame:
                     total.append(so_far[offsets[1:]] - so_far[offsets[:-1]])
                     size.append(np.diff(offsets))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("lang"),
+                    [batch.column("doc_id"), batch.column("lang"), batch.column("content"),
                      pa.array(np.concatenate(total or [np.empty(0)])),
-                     pa.array(np.concatenate(size or [np.empty(0, np.int64)]))], ["doc_id", "lang", "bits", "size"])
+                     pa.array(np.concatenate(size or [np.empty(0, np.int64)]))], ["doc_id", "lang", "content", "bits", "size"])
 
-        return docs.select("doc_id", "lang", "text").mapInArrow(
-            score, f"doc_id {kind}, lang string, bits double, size long")
+        return docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("content")).mapInArrow(
+            score, f"doc_id {kind}, lang string, content long, bits double, size long")
 
-    scored = reduce(DataFrame.unionByName, [sums(part) for part in range(parts)])
-    if parts > 1:
-        scored = scored.groupBy("doc_id", "lang", "size").agg(F.sum("bits").alias("bits"))
+    scored = (reduce(DataFrame.unionByName, [sums(part) for part in range(parts)])
+              .groupBy("doc_id", "lang", "size", "content")
+              .agg(F.sum("bits").alias("bits"), (F.count("*") / parts).cast("long").alias("rows"))
+              .withColumn("bits", F.col("bits") / F.col("rows"))
+              .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))))
     return scored.select("doc_id", "lang", "size", F.when(F.col("size") > 0, F.pow(2.0, F.col("bits") / F.col("size")))
                          .alias("perplexity"))
 

@@ -80,6 +80,21 @@ def test_perplexity_is_the_model_s(spark, monkeypatch, part):
         assert row.perplexity == pytest.approx(kneser_ney(trained, asked[row.doc_id], 3), rel=1e-4)
 
 
+@pytest.mark.parametrize("part", [4_000_000, 300])
+def test_perplexity_of_repeated_rows_and_null_ids(spark, monkeypatch, part):
+    monkeypatch.setattr(perplexity, "PART", part)
+    rng = random.Random(4)
+    trained = [prose(rng, 30, 40) for _ in range(12)]
+    rows = [(1, "w1 w2 w3 w4", "en")] * 3 + [(None, "w5 w6 w7", "en"), (None, "#8 #9 #1", "en"), (None, None, None)]
+    rows += [(i, prose(rng, 30, 80), "en") for i in range(2, 9)]
+    docs = documents(spark, rows)
+    bits = perplexity.surprise(perplexity.gram_counts(documents(spark, trained), 3), perplexity.gram_counts(docs, 3), 3)
+    got = sorted(((r.doc_id or 0, r.perplexity or 0.0) for r in perplexity.perplexities(docs, bits, 3).collect()))
+    want = sorted((doc or 0, kneser_ney(trained, text, 3) if text else 0.0) for doc, text, _ in rows)
+    assert [doc for doc, _ in got] == [doc for doc, _ in want]
+    assert [x for _, x in got] == pytest.approx([x for _, x in want], rel=1e-4)
+
+
 def test_perplexity_verdicts(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 60), ("en", "de")[i % 2]) for i in range(80)]
