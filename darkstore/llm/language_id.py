@@ -20,6 +20,9 @@ from darkstore.llm.corpus import read_text_table
 
 #: The sample behind a language's dictionary: so many texts, so many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 120, 1000
+#: Text compressed at once, in bytes. A dictionary helps at the start of a text only, so each block
+#: of a long one begins with it again.
+BLOCK_BYTES = 1 << 16
 #: Least lead over the second best language, as a share of its compressed size.
 LEAST_MARGIN = 0.004
 UNKNOWN = "und"
@@ -72,7 +75,8 @@ def guess(text: str, by_language: dict[str, zstandard.ZstdCompressor]) -> tuple[
     if not by_language or not LETTER.search(text):
         return UNKNOWN, 0.0
     data = text.encode()
-    sizes = {lang: len(c.compress(data)) for lang, c in by_language.items()}
+    blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+    sizes = {lang: sum(len(c.compress(block)) for block in blocks) for lang, c in by_language.items()}
     best = min(sizes, key=sizes.__getitem__)
     others = [size for lang, size in sizes.items() if lang != best]
     return best, 1 - sizes[best] / min(others) if others else 1.0

@@ -123,6 +123,16 @@ def test_languages_of_odd_texts(spark):
     assert language_id.keep_identified(spark, docs.limit(0), "").count() == 0
 
 
+def test_language_of_a_long_text_is_as_clear(spark):
+    rng = random.Random(12)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randrange(3, 9)))
+    words = {lang: [word(letters) for _ in range(3000)] for lang, letters in (("en", "abcdefghij"), ("fr", "klmnopqrst"))}
+    speak = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    by_language = language_id.compressors({lang: speak(lang, 15_000).encode() for lang in words})
+    (short, lead), (long, long_lead) = (language_id.guess(speak("fr", n), by_language) for n in (5_000, 1_000_000))
+    assert short == long == "fr" and long_lead > lead / 2 > language_id.LEAST_MARGIN
+
+
 def least_cost(roles: list[int]) -> float:
     """Cheapest repair by trying every role for every turn."""
     best = math.inf
