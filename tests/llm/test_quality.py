@@ -80,7 +80,7 @@ def test_perplexity_is_the_model_s(spark, monkeypatch, part):
         assert row.perplexity == pytest.approx(kneser_ney(trained, asked[row.doc_id], 3), rel=1e-4)
 
 
-@pytest.mark.parametrize("part", [4_000_000, 300])
+@pytest.mark.parametrize("part", [4_000_000, 60])
 def test_perplexity_of_repeated_rows_and_null_ids(spark, monkeypatch, part):
     monkeypatch.setattr(perplexity, "PART", part)
     rng = random.Random(4)
