@@ -3,8 +3,8 @@ publishing fact tables with a layout, exporting to a database, and loading
 order lines batch by batch with resumable progress.
 
 Every job replaces what it writes, so a rerun, or a restart after a stop,
-leaves the same tables. Batch loads record each finished batch in a marker
-file; a restarted job skips the batches already marked.
+leaves the same tables. Batch loads commit each batch with the parts of the table
+it rewrote; a restarted job skips the batches already committed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from darkstore.functions import local_date, ntz_literal
 from darkstore.operators.dedup import asc, dedup_by_key, desc_nulls_first
@@ -45,8 +44,9 @@ from darkstore.sources.csv import (
     align_union,
     csv_scan,
 )
-from darkstore.session import new_run_dir
+from darkstore.session import job_dir, new_run_dir
 from darkstore.sources.jdbc import jdbc_sink, jdbc_table
+from darkstore.sources.parts import PartTable
 from darkstore.sources.tables import (
     INVENTORY_SNAPSHOTS,
     ORDER_FEED,
@@ -239,6 +239,8 @@ def export_order_lines(lines: DataFrame, url: str, table: str, batch_size: int =
 # --------------------------------------------------------------------------- batch merges
 
 LINE_KEY = ["order_id", "sku_id"]
+# Order ids in one part of a keyed line table: a few million lines.
+ORDERS_PER_PART = 1_000_000
 
 
 def latest_arrival_order() -> list[Column]:
@@ -267,58 +269,40 @@ def arrival_batch(feed: DataFrame, day: dt.date) -> DataFrame:
                        & (F.col("ingested_at") < ntz_literal(end)))
 
 
-def merge_batch(state: DataFrame | None, batch: DataFrame, order: Sequence[Column],
-                key: Sequence[str] = tuple(LINE_KEY)) -> DataFrame:
-    """The keyed table after merging ``batch``: one row per key, the first in ``order``.
+def keep_first(order: Sequence[Column], key: Sequence[str] = tuple(LINE_KEY)) -> Callable[[DataFrame], DataFrame]:
+    """Reduce rows to one per key, the first in ``order``.
 
-    Keeping the first row in a total order is associative and idempotent, so
-    merging batches one by one equals deduplicating them all at once, and
-    merging a batch twice changes nothing.
+    Keeping the first row in a total order is associative and idempotent, so merging batches one
+    by one equals deduplicating them all at once, and merging a batch twice changes nothing.
     """
-    rows = batch if state is None else state.unionByName(batch)
-    return dedup_by_key(rows, list(key), list(order))
+    return lambda rows: dedup_by_key(rows, list(key), list(order))
 
 
-def _completed(spark: SparkSession, progress: str) -> list[dt.date]:
-    try:
-        rows = spark.read.parquet(progress).select("batch_date").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r["batch_date"] for r in rows)
+def order_range(width: int = ORDERS_PER_PART) -> Column:
+    """The range of ``width`` order ids that a line belongs to. Ids rise with time, so a day has few."""
+    return F.floor(F.col("order_id") / width).cast("bigint")
 
 
-def load_in_batches(feed: DataFrame, root: str, order: Sequence[Column],
-                    max_batches: int | None = None) -> DataFrame | None:
+def load_in_batches(feed: DataFrame, root: str, order: Sequence[Column], max_batches: int | None = None,
+                    width: int = ORDERS_PER_PART) -> DataFrame:
     """Merge the feed into a keyed table one arrival day at a time, resumably.
 
-    After each batch the merged table is written to ``root/state/batch=<day>``
-    and the day is appended to ``root/progress``. Rows may still arrive on the
-    newest day after it was loaded, so a restarted job rebuilds that day from
-    the state before it, then goes on; older days are closed. A day
-    interrupted before its progress row is redone in the same way.
-    ``max_batches`` bounds how many new days one invocation merges. Returns
-    the current keyed table.
+    The table below ``root`` is split by ranges of order ids, and a day rewrites only those it has
+    lines for. Each day is committed with its number of rows. A restarted job goes on with the
+    first day that is missing or has other rows by now, and does it and all later days.
+    ``max_batches`` bounds the days of one invocation. Returns the current keyed table.
     """
-    spark = feed.sparkSession
-    progress = f"{root}/progress"
     staged = feed.select("order_id", "order_ts", "store_id", "sku_id", "quantity",
                          "unit_price", "promo", "ingested_at")
-    done = _completed(spark, progress)
-
-    def state_of(day: dt.date) -> str:
-        return f"{root}/state/batch={day.isoformat()}"
-
-    state = spark.read.parquet(state_of(done[-2])) if len(done) > 1 else None
-    todo = [d for d in arrival_dates(staged) if not done or d >= done[-1]]
-    if max_batches is not None:
-        todo = todo[:max_batches + bool(done)]
-    for day in todo:
-        merged = merge_batch(state, arrival_batch(staged, day), order)
-        merged.write.mode("overwrite").parquet(state_of(day))
-        if day not in done:
-            spark.createDataFrame([(day,)], "batch_date DATE").write.mode("append").parquet(progress)
-        state = spark.read.parquet(state_of(day))
-    return state
+    table = PartTable(feed.sparkSession, f"{root}/lines", staged.schema, order_range(width))
+    sizes = {r.day: r.n for r in staged.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count("*").alias("n"))
+             .where("day is not null").orderBy("day").collect()}
+    done = {commit.batch: commit.size for commit in table.commits()}
+    days = list(sizes)
+    first = next((i for i, day in enumerate(days) if done.get(day.toordinal()) != sizes[day]), len(days))
+    for day in days[first:None if max_batches is None else first + max_batches]:
+        table.merge(arrival_batch(staged, day), day.toordinal(), keep_first(order), sizes[day])
+    return table.read()
 
 
 def upserted_lines_view(state: DataFrame) -> DataFrame:
@@ -329,15 +313,16 @@ def upserted_lines_view(state: DataFrame) -> DataFrame:
                         "ingested_at")
 
 
-def upsert_order_lines(feed: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
+def upsert_order_lines(feed: DataFrame, root: str, max_batches: int | None = None,
+                       width: int = ORDERS_PER_PART) -> DataFrame:
     """Order lines kept current batch by batch: a later-arriving version replaces a line."""
-    return upserted_lines_view(load_in_batches(feed, root, latest_arrival_order(), max_batches))
+    return upserted_lines_view(load_in_batches(feed, root, latest_arrival_order(), max_batches, width))
 
 
-def resume_daily_loads(feed: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
+def resume_daily_loads(feed: DataFrame, root: str, max_batches: int | None = None,
+                       width: int = ORDERS_PER_PART) -> DataFrame:
     """The order-line fact loaded one arrival day at a time, resuming after a stop."""
-    state = load_in_batches(feed, root, latest_order_ts_order(), max_batches)
-    return order_lines_view(state)
+    return order_lines_view(load_in_batches(feed, root, latest_order_ts_order(), max_batches, width))
 
 
 # --------------------------------------------------------------------------- query entry points
@@ -369,13 +354,13 @@ def export_order_lines_to_database_query(spark: SparkSession, folder: str) -> Da
 
 
 def upsert_order_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_order_lines(read_table(spark, folder, ORDER_FEED),
-                              new_run_dir(spark, "upsert_order_lines"))
+    """Bring the keyed table of this feed up to date; days that are loaded already stay as they are."""
+    return upsert_order_lines(read_table(spark, folder, ORDER_FEED), job_dir(spark, "upsert_order_lines", folder))
 
 
 def resume_daily_loads_query(spark: SparkSession, folder: str) -> DataFrame:
-    return resume_daily_loads(read_table(spark, folder, ORDER_FEED),
-                              new_run_dir(spark, "resume_daily_loads"))
+    """Load the days of this feed that are not loaded yet, also after a stop."""
+    return resume_daily_loads(read_table(spark, folder, ORDER_FEED), job_dir(spark, "resume_daily_loads", folder))
 
 
 # --------------------------------------------------------------------------- DuckDB statements

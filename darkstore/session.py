@@ -7,6 +7,7 @@ ones that matter at scale (adaptive execution, skew-join splitting).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,3 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/darkstore/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps what it has done with ``source``, the same in every run."""
+    return f"{shared_dir(spark)}/darkstore/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"

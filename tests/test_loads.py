@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from darkstore.plans import loads, star
 from darkstore.session import new_run_dir
+from darkstore.sources.parts import PartTable
 from darkstore.sources.tables import read_table
 from tests.conftest import table_folder
 from tests.oracle import assert_matches_sql, assert_rows_equal, duck
@@ -90,12 +91,10 @@ def test_upserts_equal_latest_arrival_and_survive_a_stop(spark):
     assert partial.count() > 0
     final = loads.upsert_order_lines(feed, root)
     assert_matches_sql(final, duck(folder), loads.UPSERT_ORDER_LINES_SQL)
-    # Replaying the last batch changes nothing.
-    days = loads.arrival_dates(feed)
-    state = spark.read.parquet(f"{root}/state/batch={days[-1].isoformat()}")
-    replay = loads.merge_batch(state, loads.arrival_batch(
-        feed.select(*state.columns), days[-1]), loads.latest_arrival_order())
-    assert_rows_equal(replay.collect(), state.collect())
+    # Loading again finds nothing to do.
+    commits = spark.read.parquet(f"{root}/lines/commits").count()
+    assert_rows_equal(loads.upsert_order_lines(feed, root).collect(), final.collect())
+    assert spark.read.parquet(f"{root}/lines/commits").count() == commits == len(loads.arrival_dates(feed))
 
 
 def test_resumed_daily_loads_equal_the_order_line_fact(spark):
@@ -106,5 +105,30 @@ def test_resumed_daily_loads_equal_the_order_line_fact(spark):
     loads.resume_daily_loads(feed, root, max_batches=2)
     final = loads.resume_daily_loads(feed, root)
     assert_matches_sql(final, duck(folder), star.FACT_ORDER_LINES_SQL)
-    done = spark.read.parquet(f"{root}/progress")
-    assert done.count() == done.select("batch_date").distinct().count()
+    done = spark.read.parquet(f"{root}/lines/commits")
+    assert done.count() == done.select("batch").distinct().count()
+
+
+def test_a_day_rewrites_only_the_ranges_it_has_lines_for(spark):
+    feed = read_table(spark, table_folder(SMALL), "order_feed")
+    days, root = loads.arrival_dates(feed), new_run_dir(spark, "ranges_test")
+    first, last = feed.agg(F.min("order_id"), F.max("order_id")).first()
+    width = (last - first) // 20
+    loads.resume_daily_loads(feed, root, len(days) - 1, width)
+    table = PartTable(spark, f"{root}/lines", feed.drop("src_file").schema, loads.order_range(width))
+    before = set(table.read().inputFiles())
+    loads.resume_daily_loads(feed, root, width=width)
+    after = set(table.read().inputFiles())
+    own = loads.arrival_batch(feed, days[-1]).select(loads.order_range(width).cast("string")).distinct()
+    assert set(table.commits()[-1].touched) == {r[0] for r in own.collect()}
+    assert len(before & after) > len(before) / 2 and after - before
+
+
+def test_rows_that_arrive_on_a_loaded_day_are_merged_from_that_day_on(spark):
+    feed = read_table(spark, table_folder(SMALL), "order_feed")
+    root, days = new_run_dir(spark, "late_rows_test"), loads.arrival_dates(feed)
+    third = loads.arrival_batch(feed, days[2])
+    held_back = third.orderBy("order_id", "sku_id").limit(5)
+    loads.resume_daily_loads(feed.exceptAll(held_back), root, 5)
+    assert_matches_sql(loads.resume_daily_loads(feed, root), duck(table_folder(SMALL)), star.FACT_ORDER_LINES_SQL)
+    assert loads.resume_daily_loads(feed.limit(0), new_run_dir(spark, "empty_test")).count() == 0
