@@ -13,16 +13,17 @@ store of a pool with stock is never capped to zero), so the rounds stop, and
 at the end no pair that is still short has stock left in any of its pools.
 Round one is exactly the single-shot allocation.
 
-Each round is a handful of shuffles over the allocatable edges; remaining
-requirement and stock are grouped sums joined back, and the round's state is
-checkpointed into the shared folder to cut lineage.
+Each round reads only the edges that are still open: their pair is short and
+their pool has stock. What a round hands out is kept as its own rows, and the
+full edge table is joined with them once, at the end.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkstore.plans.allocation import (
@@ -45,54 +46,39 @@ def iterative_allocation(tiered: DataFrame) -> DataFrame:
     ``tiered`` has the columns of ``priority_tiers``. Returns one row per edge
     with single_pass_alloc (round one), final_alloc (all rounds), rounds (last
     round that gave the edge stock, 0 if none), the pair's total and unmet
-    units, and converged (always True: rounds go on until one hands out nothing).
+    units, and converged (always True: rounds go on until no edge is open).
     """
-    spark = tiered.sparkSession
-    shared_dir(spark)
-    state = tiered.select(
-        *EDGE, "priority_tier", F.col("mh_inventory_qty").alias("pool_qty"),
-        F.col("requirement").alias("original_req"),
-        F.col("requirement").alias("remaining_req"),
-        F.col("mh_inventory_qty").alias("remaining_qty"),
-        F.lit(0).cast("bigint").alias("allocated"),
-        F.lit(0).cast("bigint").alias("single_pass_alloc"),
-        F.lit(0).alias("last_round")).checkpoint(eager=True)
+    shared_dir(tiered.sparkSession)
+    edges = tiered.select(*EDGE, "priority_tier", "mh_inventory_qty", "requirement").checkpoint(eager=True)
+    still_open, given = edges.withColumns({"need": F.col("requirement"), "stock": F.col("mh_inventory_qty")}), []
     for r in count(1):
-        active = (F.col("remaining_req") > 0) & (F.col("remaining_qty") > 0)
-        staged = (state.withColumn("_active", active)
-                       .withColumn("mh_inventory_qty", F.col("remaining_qty")))
         # Pass 1 spreads the remaining requirement; pass 2 orders stores by
         # their original requirement, as in the single shot.
-        p1 = with_waterfall(staged.withColumn("requirement", F.col("remaining_req")), F.col("_active"))
-        p2 = with_supply_cap(p1.withColumn("requirement", F.col("original_req")), F.col("_active"))
-        given = p2.withColumn("round_alloc", F.col("final_alloc"))
-        pair_used = given.groupBy(*PAIR).agg(F.sum("round_alloc").alias("_pair_used"))
-        pool_used = given.groupBy(*POOL).agg(F.sum("round_alloc").alias("_pool_used"))
-        nxt = (given.join(pair_used, PAIR).join(pool_used, POOL)
-                    .select(*EDGE, "priority_tier", "pool_qty", "original_req",
-                            (F.col("remaining_req") - F.col("_pair_used")).alias("remaining_req"),
-                            (F.col("remaining_qty") - F.col("_pool_used")).alias("remaining_qty"),
-                            (F.col("allocated") + F.col("round_alloc")).alias("allocated"),
-                            (F.when(F.lit(r) == 1, F.col("round_alloc"))
-                              .otherwise(F.col("single_pass_alloc"))).alias("single_pass_alloc"),
-                            F.when(F.col("round_alloc") > 0, F.lit(r))
-                             .otherwise(F.col("last_round")).alias("last_round"),
-                            "round_alloc"))
-        nxt = nxt.checkpoint(eager=True)
-        handed = nxt.agg(F.sum("round_alloc")).first()[0] or 0
-        state = nxt.drop("round_alloc")
-        if handed == 0:
+        offered = with_waterfall(still_open.withColumns({"first_req": F.col("requirement"), "requirement": F.col("need"),
+                                                         "mh_inventory_qty": F.col("stock")}))
+        shared = (with_supply_cap(offered.withColumn("requirement", F.col("first_req")))
+                  .select(*EDGE, "priority_tier", "requirement", "need", "stock", "final_alloc").checkpoint(eager=True))
+        given.append(shared.where("final_alloc > 0").select(*EDGE, "final_alloc", F.lit(r).alias("round")))
+        pair_used = shared.groupBy(*PAIR).agg(F.sum("final_alloc").alias("pair_used"))
+        pool_used = shared.groupBy(*POOL).agg(F.sum("final_alloc").alias("pool_used"))
+        # A pair once served or a pool once empty stays so: the next round reads none of their edges.
+        still_open = (shared.join(pair_used.where("pair_used > 0"), PAIR, "left").join(pool_used.where("pool_used > 0"), POOL, "left")
+                      .withColumns({"need": F.col("need") - F.coalesce("pair_used", F.lit(0)),
+                                    "stock": F.col("stock") - F.coalesce("pool_used", F.lit(0))})
+                      .where("need > 0 and stock > 0").withColumn("mh_inventory_qty", F.col("stock"))
+                      .drop("final_alloc", "pair_used", "pool_used").checkpoint(eager=True))
+        if still_open.isEmpty():
             break
-    return state.select(
-        *EDGE, "priority_tier", F.col("pool_qty").alias("mh_inventory_qty"),
-        F.col("original_req").alias("requirement"),
-        F.col("single_pass_alloc").cast("bigint").alias("single_pass_alloc"),
-        F.col("allocated").cast("bigint").alias("final_alloc"),
-        F.col("last_round").cast("int").alias("rounds"),
-        (F.col("original_req") - F.col("remaining_req")).cast("bigint")
-        .alias("store_total_allocated"),
-        F.col("remaining_req").cast("bigint").alias("store_unmet"),
-        F.lit(True).alias("converged"))
+    units = reduce(DataFrame.unionByName, given).groupBy(*EDGE).agg(
+        F.sum(F.when(F.col("round") == 1, F.col("final_alloc"))).alias("single_pass_alloc"),
+        F.sum("final_alloc").alias("final_alloc"), F.max("round").alias("rounds"))
+    none = F.lit(0).cast("bigint")
+    total = F.sum("final_alloc").over(Window.partitionBy(*PAIR))
+    return (edges.join(units, EDGE, "left")
+            .withColumns({c: F.coalesce(c, none) for c in ("single_pass_alloc", "final_alloc")})
+            .select(*EDGE, "priority_tier", "mh_inventory_qty", "requirement", "single_pass_alloc", "final_alloc",
+                    F.coalesce("rounds", F.lit(0)).cast("int").alias("rounds"), total.alias("store_total_allocated"),
+                    (F.col("requirement") - total).alias("store_unmet"), F.lit(True).alias("converged")))
 
 
 def iterative_allocation_gain(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from darkstore.operators.dedup import asc, dedup_by_key, desc_nulls_first
 from darkstore.plans import reports
 from darkstore.plans.star import (
     CLOSING_INVENTORY_SQL,
-    LAYOUT,
     DEFAULT_LOAD_TIME,
     DIM_SKU_SQL,
     DIM_STORE_SQL,
@@ -32,6 +32,7 @@ from darkstore.plans.star import (
     fact_order_lines,
     fact_orders,
     order_lines_view,
+    table_layout,
 )
 from darkstore.sources.catalog import ensure_database, publish_table, table_row_counts
 from darkstore.sources.csv import (
@@ -119,6 +120,27 @@ def stage_raw_extracts(spark: SparkSession, files: Mapping[str, str], database:
     return report, metrics
 
 
+ADDRESS_SCHEMA = "store_id STRING, address STRING, region STRING, launched_on DATE"
+
+
+def stage_multiline_extract(spark: SparkSession, path: str, schema: str, table: str, database: str,
+                            root: str) -> tuple[DataFrame, dict[str, int]]:
+    """Replace a staging table with a CSV extract whose quoted text may hold line breaks.
+
+    ``path`` is a file or a folder of files, each of which one task reads as a whole. Returns the table
+    read by name, and the observed row and failed-cast counts, which the table
+    ``<table>_load`` keeps.
+    """
+    ensure_database(spark, database, f"{root}/{database}.db")
+    observed = Observation(table)
+    frame = csv_scan(spark, path, schema, observation=observed, multiline=True)
+    staged = publish_table(frame, database, table, f"{root}/{table}")
+    counts = observed.get
+    publish_table(spark.createDataFrame(sorted(counts.items()), "measure string, row_count long"), database,
+                  f"{table}_load", f"{root}/{table}_load")
+    return staged, counts
+
+
 # --------------------------------------------------------------------------- star schema
 
 def star_models(orders: DataFrame, stores: DataFrame, skus: DataFrame, snapshots: DataFrame,
@@ -134,9 +156,6 @@ def star_models(orders: DataFrame, stores: DataFrame, skus: DataFrame, snapshots
     }
 
 
-STAR_LAYOUT = LAYOUT
-
-
 def build_star_schema(spark: SparkSession, orders: DataFrame, stores: DataFrame,
                       skus: DataFrame, snapshots: DataFrame, database: str, root: str,
                       now: dt.datetime | None = None) -> DataFrame:
@@ -149,7 +168,7 @@ def build_star_schema(spark: SparkSession, orders: DataFrame, stores: DataFrame,
     ensure_database(spark, database, f"{root}/{database}.db")
     for name, model in star_models(orders, stores, skus, snapshots, now).items():
         try:
-            publish_table(model(), database, name, f"{root}/{name}", **STAR_LAYOUT[name])
+            publish_table(model(), database, name, f"{root}/{name}", **table_layout(name, orders))
         except Exception as exc:
             raise ModelError(f"star-schema model {name} failed: {exc}") from exc
     return table_row_counts(spark, database, STAR_TABLES)
@@ -182,7 +201,7 @@ def publish_layout_tables(spark: SparkSession, feed: DataFrame, snapshots: DataF
               "order_lines": lambda: fact_order_lines(staged),
               "closing_inv_snapshot": lambda: closing_inventory(snapshots, now)}
     for name, model in models.items():
-        publish_table(model(), database, name, f"{root}/{name}", **STAR_LAYOUT[name])
+        publish_table(model(), database, name, f"{root}/{name}", **table_layout(name, feed))
     return table_row_counts(spark, database, list(models))
 
 
@@ -204,6 +223,19 @@ def write_reports(spark: SparkSession, database: str, root: str) -> None:
         publish_table(df, database, name, f"{root}/{name}")
 
 
+#: What each report adds up for its control total.
+REPORT_TOTALS = {"revenue_by_city_category": "revenue", "top_skus_per_store": "total_units",
+                 "days_of_cover": "closing_qty", "daily_trend": "total_revenue"}
+
+
+def report_totals(spark: SparkSession, database: str) -> DataFrame:
+    """report_name, row_count and control_total of the four report tables, read back by name."""
+    parts = [spark.table(f"{database}.{name}").agg(F.count("*").alias("row_count"), F.sum(column).cast("decimal(38,2)")
+                                                   .alias("control_total"))
+             .select(F.lit(name).alias("report_name"), "row_count", "control_total") for name, column in REPORT_TOTALS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def end_to_end_refresh(spark: SparkSession, files: Mapping[str, str], database: str,
                        root: str, now: dt.datetime | None = None,
                        steps: Sequence[str] = ("stage", "star", "reports")) -> DataFrame:
@@ -347,6 +379,13 @@ def publish_layout_tables_query(spark: SparkSession, folder: str) -> DataFrame:
                                  read_table(spark, folder, INVENTORY_SNAPSHOTS), DATABASE, root)
 
 
+def reports_from_published_tables_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema, then write the four reports from its tables alone."""
+    build_star_schema_query(spark, folder)
+    write_reports(spark, DATABASE, new_run_dir(spark, "published_reports"))
+    return report_totals(spark, DATABASE)
+
+
 def export_order_lines_to_database_query(spark: SparkSession, folder: str) -> DataFrame:
     """Export the order lines to an embedded in-process database and read them back."""
     lines = fact_order_lines(read_table(spark, folder, ORDER_FEED))
@@ -388,6 +427,11 @@ UNION ALL SELECT 'orders', count(*) FROM ({FACT_ORDERS_SQL})
 UNION ALL SELECT 'order_lines', count(*) FROM ({FACT_ORDER_LINES_SQL})
 """
 
+REPORTS_FROM_PUBLISHED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, count(*) AS row_count, CAST(sum({column}) AS DECIMAL(38,2)) AS control_total FROM ({sql})"
+    for (name, column), sql in zip(REPORT_TOTALS.items(), (
+        reports.REVENUE_BY_CITY_CATEGORY_SQL, reports.TOP_SKUS_PER_STORE_SQL, reports.DAYS_OF_COVER_SQL, reports.DAILY_TREND_SQL)))
+
 PUBLISH_LAYOUT_TABLES_SQL = f"""
 SELECT 'orders' AS table_name, count(*) AS row_count FROM ({FACT_ORDERS_SQL})
 UNION ALL SELECT 'order_lines', count(*) FROM ({FACT_ORDER_LINES_SQL})

@@ -12,10 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from darkstore.functions import line_revenue, local_date
 from darkstore.operators.dedup import key_audit
 from darkstore.plans.star import (
+    DATABASE,
     DIM_SKU_SQL,
     DIM_STORE_SQL,
     FACT_ORDER_LINES_SQL,
@@ -26,6 +28,7 @@ from darkstore.plans.star import (
     fact_orders,
 )
 from darkstore.session import new_run_dir
+from darkstore.sources.catalog import ensure_database, name_folder, publish_table
 from darkstore.sources.tables import (
     ORDER_FEED,
     ORDER_FEED_COLUMNS,
@@ -160,10 +163,21 @@ def split_order_lines(feed: DataFrame, path: str) -> dict[str, int]:
     return {"clean": counts.get("clean", 0), "quarantine": counts.get("quarantine", 0)}
 
 
-def read_lane(spark: SparkSession, path: str, lane: str) -> DataFrame:
-    """One lane of a split: the clean staging rows or the quarantined rows."""
-    rows = spark.read.parquet(path).filter(F.col("lane") == lane).drop("lane")
-    return rows.drop("reason") if lane == "clean" else rows
+def quarantine_order_lines(feed: DataFrame, database: str, root: str) -> DataFrame:
+    """Replace the tables ``clean_order_lines``, ``quarantined_order_lines`` and ``order_line_lanes``.
+
+    The last one has the row count of the other two. Returns the quarantined lines by name.
+    """
+    spark, path = feed.sparkSession, f"{root}/order_lines_split"
+    ensure_database(spark, database, f"{root}/{database}.db")
+    counts = split_order_lines(feed, path)
+    schema = feed.select(*ORDER_FEED_COLUMNS).schema
+    name_folder(spark, database, "clean_order_lines", f"{path}/lane=clean", schema)
+    failed = name_folder(spark, database, "quarantined_order_lines", f"{path}/lane=quarantine",
+                         StructType([*schema, StructField("reason", StringType())]))
+    publish_table(spark.createDataFrame(sorted(counts.items()), "lane string, row_count long"), database,
+                  "order_line_lanes", f"{root}/order_line_lanes")
+    return failed
 
 
 # --------------------------------------------------------------------------- query entry points
@@ -198,9 +212,8 @@ def dedup_revenue_reconciliation_query(spark: SparkSession, folder: str) -> Data
 
 def order_line_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
     """Split the feed into clean and quarantined lines; return the quarantined ones."""
-    path = f"{new_run_dir(spark, 'order_line_quarantine')}/order_lines_split"
-    split_order_lines(read_table(spark, folder, ORDER_FEED), path)
-    return read_lane(spark, path, "quarantine")
+    return quarantine_order_lines(read_table(spark, folder, ORDER_FEED), DATABASE,
+                                  new_run_dir(spark, "order_line_quarantine"))
 
 
 # --------------------------------------------------------------------------- DuckDB statements

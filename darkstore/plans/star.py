@@ -160,6 +160,9 @@ DATABASE = "darkstore"
 ORDER_LAYOUT = {"partition_by": ["order_date_ist"], "bucket_by": ["order_id"],
                 "sort_by": ["order_id"]}
 
+# Lines of a date in one bucket of the order facts: a file of a few hundred megabytes.
+LINES_PER_BUCKET = 10_000_000
+
 LAYOUT = {
     "dim_store": {},
     "dim_sku": {},
@@ -170,11 +173,23 @@ LAYOUT = {
 }
 
 
-def publish_model(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace table ``name`` with ``df`` in its layout; return it read back by name."""
+def table_layout(name: str, feed: DataFrame) -> dict:
+    """The layout of table ``name``, with the buckets that the lines of ``feed`` call for."""
+    layout = LAYOUT[name]
+    if "bucket_by" not in layout:
+        return layout
+    lines, days = feed.agg(F.count("*"), F.approx_count_distinct(local_date("order_ts"))).first()
+    return {**layout, "buckets": lines // max(days, 1) // LINES_PER_BUCKET + 1}
+
+
+def publish_model(spark: SparkSession, df: DataFrame, name: str, feed: DataFrame | None = None) -> DataFrame:
+    """Replace table ``name`` with ``df`` in its layout; return it read back by name.
+
+    Order facts need the ``feed`` that they come from, to set their buckets.
+    """
     root = new_run_dir(spark, name)
     ensure_database(spark, DATABASE, f"{shared_dir(spark)}/darkstore/{DATABASE}.db")
-    return publish_table(df, DATABASE, name, f"{root}/{name}", **LAYOUT[name])
+    return publish_table(df, DATABASE, name, f"{root}/{name}", **(LAYOUT[name] if feed is None else table_layout(name, feed)))
 
 
 def dim_store_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,12 +206,13 @@ def closing_inventory_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_order_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_model(spark, fact_order_lines(read_table(spark, folder, ORDER_FEED)),
-                         "order_lines")
+    feed = read_table(spark, folder, ORDER_FEED)
+    return publish_model(spark, fact_order_lines(feed), "order_lines", feed)
 
 
 def fact_orders_query(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_model(spark, fact_orders(read_table(spark, folder, ORDER_FEED)), "orders")
+    feed = read_table(spark, folder, ORDER_FEED)
+    return publish_model(spark, fact_orders(feed), "orders", feed)
 
 
 def fact_orders_literal_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
