@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkstore.llm.corpus import read_text_table, stored
+from darkstore.operators.running import skew_safe_running_sum
 
 #: What the last turn was: nothing yet, or one of the roles.
 STATES = ("", "system", "user", "assistant")
@@ -136,18 +137,33 @@ def own_role(role: str | None) -> int:
     return STATES.index(name) if name in STATES else 0
 
 
+def conversation_blocks(turns: DataFrame) -> DataFrame:
+    """The turns with the block and part of their conversation that one task repairs.
+
+    A block has BLOCK turn numbers. Where many turns share them, as in rows without conv_id,
+    the block is cut into parts of BLOCK different turns.
+    """
+    key = ["conv_id", "block"]
+    blocks = turns.select("conv_id", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(0)).alias("block"),
+                          "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    crowded = stored(blocks.groupBy(*key).count().where(F.col("count") > 2 * BLOCK).select(*key), "crowded_blocks").alias("c")
+    same = [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key]
+    ranked = skew_safe_running_sum(blocks.alias("b").join(crowded, same, "left_semi").distinct(), key,
+                                   [F.asc("turn"), F.asc("role"), F.asc("text")], F.lit(1), "place")
+    return (blocks.alias("b").join(crowded, same, "left_anti").withColumn("part", F.lit(0).cast("long"))
+            .unionByName(ranked.withColumn("part", F.floor((F.col("place") - 1) / BLOCK)).drop("place")))
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """Repair and render conversations (conv_id, turn, role, text).
 
-    Returns conv_id, block, rendered, merged, relabelled, inserted, and cost (of the whole
-    conversation). A conversation has a row for each BLOCK of turn numbers; joined in order they
-    are its text. Turns are taken by number, then role and text; a row that repeats another is
+    Returns conv_id, block, part, rendered, merged, relabelled, inserted, and cost (of the whole
+    conversation). A conversation has a row for each part of each block (see
+    ``conversation_blocks``); joined in order they are its text. Turns are taken by number, then role and text; a row that repeats another is
     dropped, a null text is empty, and rows without conv_id form one conversation.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
-    blocks = turns.select("conv_id", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(0)).alias("block"),
-                          "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    key = ["conv_id", "block"]
+    blocks, key = conversation_blocks(turns), ["conv_id", "block", "part"]
 
     def in_order(frame: DataFrame) -> DataFrame:
         return frame.repartition(*key).sortWithinPartitions(*key, "turn", "role", "text")
@@ -174,19 +190,19 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
             row = dict(zip(key, k)) | render(said, at["before"], at["after"], at["last"]) | {"cost": at["cost"]}
             yield pa.RecordBatch.from_pylist([row], schema=REPAIRED)
 
-    ids = [pa.field("conv_id", pa.string() if kind == "string" else pa.int64()), pa.field("block", pa.int64())]
+    ids = [pa.field("conv_id", pa.string() if kind == "string" else pa.int64()), *(pa.field(x, pa.int64()) for x in key[1:])]
     SUMMED = pa.schema([*ids, pa.field("costs", pa.list_(pa.float64()))])
     BORDERS = pa.schema([*ids, *(pa.field(x, pa.int64()) for x in ("before", "after")),
                          pa.field("last", pa.bool_()), pa.field("cost", pa.float64())])
     REPAIRED = pa.schema([*ids, pa.field("rendered", pa.string()), *(
         pa.field(x, pa.int64()) for x in ("merged", "relabelled", "inserted")), pa.field("cost", pa.float64())])
-    summed = in_order(blocks).mapInArrow(sum_up, f"conv_id {kind}, block long, costs array<double>")
+    summed = in_order(blocks).mapInArrow(sum_up, f"conv_id {kind}, block long, part long, costs array<double>")
     found = stored(summed.repartition("conv_id").sortWithinPartitions(*key).mapInArrow(
-        borders, f"conv_id {kind}, block long, before long, after long, last boolean, cost double"), "chat_borders")
-    found = found.withColumnsRenamed({"conv_id": "id", "block": "part"})
-    known = blocks.join(found, blocks.conv_id.eqNullSafe(found.id) & (blocks.block == found.part)).drop("id", "part")
+        borders, f"conv_id {kind}, block long, part long, before long, after long, last boolean, cost double"), "chat_borders")
+    found = found.withColumnsRenamed({k: f"own_{k}" for k in key})
+    known = blocks.join(found, [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in key]).drop(*[f"own_{k}" for k in key])
     return in_order(known).mapInArrow(
-        repair, f"conv_id {kind}, block long, rendered string, merged long, relabelled long, inserted long, cost double")
+        repair, f"conv_id {kind}, block long, part long, rendered string, merged long, relabelled long, inserted long, cost double")
 
 
 def repair_conversations_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,10 @@ means that the text is mixed, foreign or no prose, and is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ BLOCK_BYTES = 1 << 16
 #: Least lead over the second best language, as a share of its compressed size.
 LEAST_MARGIN = 0.004
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
@@ -34,12 +34,13 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text by language, the language with most texts first.
 
     ``labelled`` has doc_id, text and lang. The sample is bounded by SAMPLE_TEXTS and
-    SAMPLE_CHARS and picked by a hash of the text, so it is the same on every run. Rows
-    without text or lang teach nothing.
+    SAMPLE_CHARS. A hash of the text picks the texts and where their parts begin, so it is the
+    same on every run. Rows without text or lang teach nothing.
     """
     order = Window.partitionBy("lang").orderBy("pick", "part")
     salted = Window.partitionBy("lang", F.pmod(F.hash("pick"), F.lit(64))).orderBy("pick", "part")
-    part = F.substring("text", 1, SAMPLE_CHARS)
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    part = F.substr("text", start.cast("int"), F.lit(SAMPLE_CHARS))
     sizes = {r.lang: r.n for r in labelled.where("text is not null and lang is not null")
              .groupBy("lang").agg(F.count("*").alias("n")).collect()}
     rows = (labelled.where("lang is not null and trim(text) != ''")

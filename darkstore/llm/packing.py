@@ -38,7 +38,7 @@ WAITING = 256
 END_ID = 0
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long, text string")
+          "sequence_id long, offset long, ids array<int>, text string")
 
 
 class Packer:
@@ -93,13 +93,14 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, ranks: str, limits: Limits = Limits(),
-                   with_text: bool = True) -> DataFrame:
+                   with_ids: bool = True) -> DataFrame:
     """Cut and pack all documents (doc_id, text) into sequences of token ids.
 
     A document is its byte-level ids and END_ID; every token bears loss. Returns a row per
     piece: doc_id, start (its document's ids before it), length, ids_crc32, doc_tokens,
-    sequence_id, offset and the piece's ``text`` (bytes that split a character are replaced;
-    null unless ``with_text``).
+    sequence_id, offset, the piece's ``ids``, and ``text`` where the piece is a whole document: a cut
+    could split a character. Both are null unless ``with_ids``. The ids of a document's pieces in
+    order, without the last one, decode to its exact text.
     A null or empty text has END_ID alone. Repeated rows are packed again. An empty table
     gives no sequence. Each task leaves one sequence at most that isn't full.
     """
@@ -116,7 +117,8 @@ def pack_documents(docs: DataFrame, ranks: str, limits: Limits = Limits(),
             for (doc, ids, start), length, rest in pieces:
                 own = ids[4 * start:4 * (start + length)]
                 rows.append((doc, start, length, zlib.crc32(own), len(ids) // 4, number, offset,
-                             coder.text(own) if with_text else None))
+                             np.frombuffer(own, "<i4") if with_ids else None,
+                             coder.text(own[:-4]) if with_ids and length == len(ids) // 4 else None))
                 offset += length
                 if rest:
                     packer.add((doc, ids, start + length), rest, rest)
@@ -124,9 +126,9 @@ def pack_documents(docs: DataFrame, ranks: str, limits: Limits = Limits(),
 
         def out() -> Iterator[pa.RecordBatch]:
             if rows:
-                columns = zip(*rows)
+                kinds = [pa.int64()] * 7 + [pa.list_(pa.int32()), pa.string()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64() if i < 7 else pa.string()) for i, c in enumerate(columns)],
+                    [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
                     [x.split()[0] for x in PIECES.split(", ")])
                 rows.clear()
 
@@ -196,9 +198,12 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def pack_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies."""
     docs = read_text_table(spark, folder, "documents")
-    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), with_text=False).drop("text")
+    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), with_ids=False).drop("ids", "text")
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as packed pieces, with their text."""
+    """The documents as packed pieces with their ids, as ``pack_documents`` gives them.
+
+    A null text is an empty one, and repeated rows are packed again.
+    """
     return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))

@@ -30,8 +30,9 @@ MAP_BITS = 1 << 26
 QUANTILE, SLACK = 0.99, 1.1
 #: Trusted documents that set the limits instead of training the model: one in so many.
 HELD_OUT = 8
-#: Bits by which a text must exceed its limit in all. Short texts can't, so they stay.
-EVIDENCE = 40.0
+#: The mean of n bytes strays from what is usual by chance, the more the shorter a text is. So it may
+#: exceed its limit by SPREAD / sqrt(n) bits.
+SPREAD = 8.0
 
 
 def grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -218,9 +219,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, order: int = ORDER) ->
     limits = limits.withColumnRenamed("lang", "known_lang")
     return (scored.join(limits, scored.lang.eqNullSafe(limits.known_lang), "left").join(F.broadcast(highest))
             .withColumn("most", F.coalesce("most", "highest", F.lit(float("inf"))))
-            .withColumn("excess", F.col("size") * (F.log2("perplexity") - F.log2("most")))
+            .withColumn("excess", F.sqrt("size") * (F.log2("perplexity") - F.log2("most")))
             .select("doc_id", "lang", "perplexity", "most",
-                    F.coalesce(F.col("excess") <= EVIDENCE, F.lit(False)).alias("kept")))
+                    F.coalesce(F.col("excess") <= SPREAD, F.lit(False)).alias("kept")))
 
 
 def classify_quality_query(spark: SparkSession, folder: str) -> DataFrame:

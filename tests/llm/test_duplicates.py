@@ -115,6 +115,29 @@ def test_compact_windows_hold_every_subsequence():
                     assert sum(x <= a and b <= y and z == c for x, z, y in held[t]) == 1
 
 
+def test_windows_of_a_very_long_text_reach_its_end():
+    rng = np.random.default_rng(4)
+    hashes = rng.integers(1, 1 << 63, (1 << 23) + 100_000, dtype=np.uint64)
+    _, left, place, right = passages.compact_windows(hashes, np.array([0, len(hashes)]), 46)
+    first = (1 << 23) + 50_000
+    held = (left <= first) & (right >= first + 45)
+    assert (first + hashes[first:first + 46].argmin()) in place[held]
+
+
+def test_every_variant_of_a_notice_is_found(spark):
+    rng = random.Random(17)
+    new = lambda n: " ".join(f"x{rng.randrange(10 ** 6)}" for _ in range(n))
+    start = new(47)
+    notices, copies, texts = [f"{start} {new(17)}" for _ in range(40)], {}, []
+    for i in range(400):
+        before = rng.randrange(20, 120)
+        texts.append(f"{new(before)} {notices[i % 40]} {new(60)}")
+        copies |= {i: (before, before + 64)} if i >= 40 else {}
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    whole = {r.doc_id for r in found if r.doc_id in copies and r.start <= copies[r.doc_id][0] and r.end >= copies[r.doc_id][1]}
+    assert len(whole) >= 0.95 * len(copies) and {r.doc_id for r in found} <= set(copies)
+
+
 def test_repeated_passages(spark):
     rng = random.Random(9)
     shared, near_copy = prose(rng, 60, 10**6), prose(rng, 120, 10**6).split()

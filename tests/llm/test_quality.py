@@ -98,9 +98,9 @@ def test_perplexity_of_repeated_rows_and_null_ids(spark, monkeypatch, part):
 def test_perplexity_verdicts(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 60), ("en", "de")[i % 2]) for i in range(80)]
-    docs = documents(spark, good + [(900, "#$%&" * 40, "en"), (901, "Zq!?;" * 40, None), (902, None, "en"), (903, "", "fr")])
+    docs = documents(spark, good + [(900, "#$%&" * 40, "en"), (901, "Zq!?;" * 40, None), (902, None, "en"), (903, "", "fr"), (904, "#$%", "en"), (905, "w1 w2", "en")])
     got = {r.doc_id: r.kept for r in perplexity.classify_quality(docs, docs.where("doc_id < 70").select("doc_id")).collect()}
-    assert all(got[i] for i in range(80)) and not any(got[i] for i in range(900, 904))
+    assert all(got[i] for i in [*range(80), 905]) and not any(got[i] for i in range(900, 905))
     odd = documents(spark, odd_texts())
     assert perplexity.classify_quality(odd, odd.limit(0)).count() == odd.count()
     assert perplexity.classify_quality(odd.limit(0), odd.limit(0)).count() == 0
@@ -155,7 +155,7 @@ def test_chat_repair_is_cheapest_and_legal(spark, monkeypatch):
     whole = {r.conv_id: r for r in chat.repair_conversations(turns).collect()}
     monkeypatch.setattr(chat, "BLOCK", 2)
     blocks = defaultdict(str)
-    for row in chat.repair_conversations(turns).orderBy("conv_id", "block").collect():
+    for row in chat.repair_conversations(turns).orderBy("conv_id", "block", "part").collect():
         blocks[row.conv_id] += row.rendered
     for conv, roles in conversations.items():
         row = whole[conv]
@@ -168,6 +168,18 @@ def test_chat_repair_is_cheapest_and_legal(spark, monkeypatch):
     assert chat.repair_conversations(turns.limit(0)).count() == 0
 
 
+def test_turns_with_one_number_are_spread_and_give_the_same_text(spark, monkeypatch):
+    rng = random.Random(6)
+    # Made-up turns without conv_id, most of them with the same number.
+    rows = [(None, rng.choice([0, 0, 0, 1]), rng.choice(["user", "assistant", "x"]), f"t{rng.randrange(90)}") for _ in range(150)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole, = chat.repair_conversations(turns).collect()
+    monkeypatch.setattr(chat, "BLOCK", 8)
+    parts = chat.repair_conversations(turns).orderBy("block", "part").collect()
+    assert len(parts) >= len(set(rows)) // 8 and {p.cost for p in parts} == {whole.cost}
+    assert "".join(p.rendered for p in parts) == whole.rendered
+
+
 def test_pipeline_stages_take_odd_tables(spark):
     rng = random.Random(7)
     docs = documents(spark, odd_texts() + [prose(rng, 80) for _ in range(5)])

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from darkstore.llm import bpe, packing, token_totals
-from darkstore.llm.tokens import vocabulary
+from darkstore.llm.tokens import byte_tokens, vocabulary
 from tests.llm.texts import documents, odd_texts, prose
 
 
@@ -63,6 +63,20 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_pieces_give_back_every_text(spark):
+    rng = random.Random(14)
+    texts = ["hello world", "", None, "日本語 😀 été " * 60, *("".join(chr(rng.randrange(0x3000, 0x9000)) for _ in range(50)) for _ in range(20))]
+    path = vocabulary("byte_bpe_50k.tiktoken")
+    rows = packing.pack_documents(documents(spark, texts), path, packing.Limits(tokens=64, segments=6, loss_tokens=64)).collect()
+    pieces = {}
+    for row in sorted(rows, key=lambda r: r.start):
+        assert len(row.ids) == row.length and row.text == ((texts[row.doc_id] or "") if row.length == row.doc_tokens else None)
+        pieces.setdefault(row.doc_id, []).extend(row.ids)
+    for doc, text in enumerate(texts):
+        assert pieces[doc][-1] == packing.END_ID
+        assert byte_tokens(path).text(np.array(pieces[doc][:-1], "<u4").tobytes()) == (text or "")
+
+
 def test_whole_examples_meet_all_limits(spark):
     rng = random.Random(6)
     examples = [(i, n := rng.randrange(1, 130), rng.randrange(n + 1)) for i in range(500)]
