@@ -15,7 +15,7 @@ import importlib
 import sys
 
 PLAN_MODULES = ("star", "reports", "sales", "stock", "quality", "allocation", "iterative",
-                "approx", "forecast", "segments", "loads")
+                "optimum", "transfers", "approx", "forecast", "segments", "loads", "restate")
 
 
 def available_jobs() -> dict:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkstore.functions import is_blank, line_revenue, safe_ratio
@@ -27,7 +27,7 @@ from darkstore.plans.star import (
     order_lines_view,
 )
 from darkstore.session import shared_dir
-from darkstore.sources.tables import ORDER_FEED, SKU_MASTER, STORE_MASTER, read_table
+from darkstore.sources.tables import ORDER_FEED, ORDER_STATUS, SKU_MASTER, STORE_MASTER, read_table
 
 WEEK1 = (dt.date(2026, 4, 1), dt.date(2026, 4, 7))
 WEEK2 = (dt.date(2026, 4, 8), dt.date(2026, 4, 14))
@@ -42,6 +42,33 @@ def store_daily_revenue(lines: DataFrame) -> DataFrame:
                       F.sum(line_revenue()).cast("decimal(38,2)").alias("revenue")))
 
 
+#: What became of an order line; the first that any message states counts.
+OUTCOMES = ("cancelled", "refunded", "delivered")
+
+
+def settled_revenue(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Revenue per store and local date, in all and by what became of the lines.
+
+    ``messages`` are status messages about orders (NULL sku_id) and single lines. They are reduced to one
+    row per order and line before they meet the lines, so no line counts twice. Lines without a
+    known outcome are open.
+    """
+    status = F.array_position(F.array(*map(F.lit, OUTCOMES)), F.lower("status"))
+    known = messages.select("order_id", "sku_id", status.alias("outcome")).where("outcome > 0")
+    orders = known.where("sku_id is null").groupBy("order_id").agg(F.min("outcome").alias("of_order"))
+    single = known.where("sku_id is not null").groupBy("order_id", "sku_id").agg(F.min("outcome").alias("of_line"))
+    settled = (lines.select("order_id", "sku_id", "store_id", F.col("order_date_ist").alias("sales_date"), line_revenue().alias("revenue"))
+               .join(single, ["order_id", "sku_id"], "left").join(orders, "order_id", "left")
+               .withColumn("outcome", F.coalesce(F.least("of_line", "of_order"), F.lit(0))))
+
+    def total(name: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col("revenue"))), F.lit(0)).cast("decimal(38,2)").alias(f"{name}_revenue")
+
+    number = {name: i for i, name in enumerate(("open", *OUTCOMES))}
+    return settled.groupBy("store_id", "sales_date").agg(total("gross", F.lit(True)), *[
+        total(name, F.col("outcome") == number[name]) for name in ("delivered", "refunded", "cancelled", "open")])
+
+
 def hourly_order_profile(headers: DataFrame) -> DataFrame:
     """Orders and revenue per local hour of day (NULL hour for NULL timestamps)."""
     return (headers.groupBy(F.hour("order_ts_ist").cast("int").alias("local_hour"))
@@ -258,6 +285,10 @@ def store_daily_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
     return store_daily_revenue(_lines(spark, folder))
 
 
+def settled_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
+    return settled_revenue(_lines(spark, folder), read_table(spark, folder, ORDER_STATUS))
+
+
 def revenue_anomaly_days_query(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_anomaly_days(store_daily_revenue(_lines(spark, folder)))
 
@@ -317,6 +348,20 @@ SELECT store_id, order_date_ist AS sales_date, count(DISTINCT order_id) AS order
 FROM lines GROUP BY store_id, order_date_ist
 """
 
+SETTLED_REVENUE_SQL = f"""
+WITH outcomes AS (
+    SELECT l.store_id, l.order_date_ist AS sales_date, coalesce(l.quantity * l.unit_price, 0) AS revenue,
+           min(CASE lower(m.status) WHEN 'cancelled' THEN 1 WHEN 'refunded' THEN 2 WHEN 'delivered' THEN 3 END) AS outcome
+    FROM ({FACT_ORDER_LINES_SQL}) l LEFT JOIN order_status m ON m.order_id = l.order_id AND (m.sku_id = l.sku_id OR m.sku_id IS NULL)
+    GROUP BY l.order_id, l.sku_id, l.store_id, l.order_date_ist, l.quantity, l.unit_price)
+SELECT store_id, sales_date, CAST(sum(revenue) AS DECIMAL(38,2)) AS gross_revenue,
+       CAST(coalesce(sum(revenue) FILTER (outcome = 3), 0) AS DECIMAL(38,2)) AS delivered_revenue,
+       CAST(coalesce(sum(revenue) FILTER (outcome = 2), 0) AS DECIMAL(38,2)) AS refunded_revenue,
+       CAST(coalesce(sum(revenue) FILTER (outcome = 1), 0) AS DECIMAL(38,2)) AS cancelled_revenue,
+       CAST(coalesce(sum(revenue) FILTER (outcome IS NULL), 0) AS DECIMAL(38,2)) AS open_revenue
+FROM outcomes GROUP BY store_id, sales_date
+"""
+
 HOURLY_ORDER_PROFILE_SQL = f"""
 WITH headers AS ({FACT_ORDERS_SQL})
 SELECT CAST(hour(order_ts_ist) AS INTEGER) AS local_hour, count(DISTINCT order_id) AS orders,

@@ -60,6 +60,27 @@ def implied_receipts(closing: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("closing_qty") - F.col("prev_closing_qty") + sold).cast("bigint").alias("receipts"))
 
 
+def store_stock_age(closing: DataFrame, receipts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """How long the units on hand on ``as_of`` have been in the store, by day of receipt.
+
+    ``receipts`` comes from ``implied_receipts``. Stores sell their oldest units first, so those on
+    hand came last: going back from ``as_of``, each day's receipts account for units until the closing
+    stock is reached. The rest is older or untraced and has a NULL day.
+    """
+    held = closing.where((F.col("snapshot_date") == F.lit(as_of)) & (F.col("closing_qty") > 0)).select(
+        *PAIR, F.col("closing_qty").alias("held"))
+    came = receipts.where((F.col("receipts") > 0) & (F.col("snapshot_date") <= F.lit(as_of))).select(
+        *PAIR, F.col("snapshot_date").alias("received_on"), "receipts")
+    # One more row per pair, older than all others, takes what no receipt accounts for.
+    both = came.join(held, PAIR).unionByName(held.select(
+        *PAIR, F.lit(None).cast("date").alias("received_on"), F.col("held").alias("receipts"), "held"))
+    back = (Window.partitionBy(*PAIR).orderBy(F.col("received_on").desc_nulls_last())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.sum("receipts").over(back) - F.col("receipts")
+    return (both.withColumn("units", F.least("receipts", F.col("held") - before)).where("units > 0")
+            .select(*PAIR, "received_on", F.datediff(F.lit(as_of), "received_on").alias("age_days"), "units"))
+
+
 def snapshot_gaps(closing: DataFrame) -> DataFrame:
     """Calendar days missing between a pair's first and last snapshot.
 
@@ -133,6 +154,11 @@ def implied_receipts_query(spark: SparkSession, folder: str) -> DataFrame:
     return implied_receipts(_closing(spark, folder), _lines(spark, folder))
 
 
+def store_stock_age_query(spark: SparkSession, folder: str) -> DataFrame:
+    closing = _closing(spark, folder)
+    return store_stock_age(closing, implied_receipts(closing, _lines(spark, folder)))
+
+
 def snapshot_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_gaps(_closing(spark, folder))
 
@@ -177,6 +203,22 @@ LEFT JOIN sales s ON s.store_id = c.store_id AND s.sku_id = c.sku_id
 WHERE c.closing_qty IS NOT NULL AND p.closing_qty IS NOT NULL
 """
 
+STORE_STOCK_AGE_SQL = f"""
+WITH held AS (SELECT store_id, sku_id, closing_qty FROM ({CLOSING_INVENTORY_SQL})
+              WHERE snapshot_date = DATE '2026-04-14' AND closing_qty > 0),
+came AS (SELECT r.store_id, r.sku_id, h.closing_qty AS held, r.snapshot_date AS received_on, r.receipts,
+                sum(r.receipts) OVER (PARTITION BY r.store_id, r.sku_id ORDER BY r.snapshot_date DESC) AS total
+         FROM ({IMPLIED_RECEIPTS_SQL}) r JOIN held h USING (store_id, sku_id)
+         WHERE r.receipts > 0 AND r.snapshot_date <= DATE '2026-04-14'),
+traced AS (SELECT store_id, sku_id, received_on, least(receipts, held - total + receipts) AS units FROM came)
+SELECT store_id, sku_id, received_on, CAST(DATE '2026-04-14' - received_on AS INTEGER) AS age_days, CAST(units AS BIGINT) AS units
+FROM traced WHERE units > 0
+UNION ALL
+SELECT store_id, sku_id, NULL, NULL, CAST(closing_qty - coalesce(units, 0) AS BIGINT)
+FROM held LEFT JOIN (SELECT store_id, sku_id, sum(units) AS units FROM traced WHERE units > 0 GROUP BY ALL) USING (store_id, sku_id)
+WHERE closing_qty > coalesce(units, 0)
+"""
+
 SNAPSHOT_GAPS_SQL = f"""
 WITH {_CL},
 span AS (SELECT store_id, sku_id, min(snapshot_date) AS lo, max(snapshot_date) AS hi

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Raw extracts of the grocery-delivery business.
 ORDER_FEED = "order_feed"
+ORDER_STATUS = "order_status"
 STORE_MASTER = "store_master"
 SKU_MASTER = "sku_master"
 INVENTORY_SNAPSHOTS = "inventory_snapshots"
@@ -21,7 +22,7 @@ SKU_LANES = "sku_lanes"
 STORE_LANES = "store_lanes"
 DS_REQUIREMENT = "ds_requirement"
 
-RAW_TABLES = (ORDER_FEED, STORE_MASTER, SKU_MASTER, INVENTORY_SNAPSHOTS, EXPIRY_STOCK,
+RAW_TABLES = (ORDER_FEED, ORDER_STATUS, STORE_MASTER, SKU_MASTER, INVENTORY_SNAPSHOTS, EXPIRY_STOCK,
               PLANNING_BASE, PURCHASE_ORDERS, SKU_LANES, STORE_LANES, DS_REQUIREMENT)
 
 # The seven columns of a staged order line, in staging order.
@@ -38,6 +39,8 @@ RAW_SCHEMAS = {
     ORDER_FEED: ("order_id BIGINT, order_ts TIMESTAMP_NTZ, store_id STRING, sku_id STRING, "
                  "quantity BIGINT, unit_price DECIMAL(18,2), promo STRING, src_file STRING, "
                  "ingested_at TIMESTAMP_NTZ"),
+    ORDER_STATUS: ("order_id BIGINT, sku_id STRING, status STRING, status_ts TIMESTAMP_NTZ, "
+                   "ingested_at TIMESTAMP_NTZ"),
     STORE_MASTER: "store_id STRING, name STRING, city STRING, region STRING, launched_on DATE",
     SKU_MASTER: ("sku_id STRING, name STRING, category STRING, mrp DECIMAL(18,2), "
                  "pack_size STRING"),
@@ -67,16 +70,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def staged_orders(feed: DataFrame) -> DataFrame:
     """Order feed rows as staged lines: the seven staging columns, every row kept."""
     return feed.select(*[F.col(c) for c in STAGED_ORDER_COLUMNS])
-
-
-class Extracts:
-    """Named access to the raw extract tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)

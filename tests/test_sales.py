@@ -10,6 +10,7 @@ from tests.oracle import assert_matches_sql, duck
 
 CASES = [
     ("store_daily_revenue", S.store_daily_revenue_query, S.STORE_DAILY_REVENUE_SQL),
+    ("settled_revenue", S.settled_revenue_query, S.SETTLED_REVENUE_SQL),
     ("hourly_order_profile", S.hourly_order_profile_query, S.HOURLY_ORDER_PROFILE_SQL),
     ("basket_size_distribution", S.basket_size_distribution_query,
      S.BASKET_SIZE_DISTRIBUTION_SQL),

@@ -12,6 +12,7 @@ from tests.oracle import assert_matches_sql, duck
 CASES = [
     ("stockout_days", K.stockout_days_query, K.STOCKOUT_DAYS_SQL),
     ("implied_receipts", K.implied_receipts_query, K.IMPLIED_RECEIPTS_SQL),
+    ("store_stock_age", K.store_stock_age_query, K.STORE_STOCK_AGE_SQL),
     ("snapshot_gaps", K.snapshot_gaps_query, K.SNAPSHOT_GAPS_SQL),
     ("sell_through_rate", K.sell_through_rate_query, K.SELL_THROUGH_RATE_SQL),
     ("dead_stock_pairs", K.dead_stock_pairs_query, K.DEAD_STOCK_PAIRS_SQL),
