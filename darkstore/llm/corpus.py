@@ -12,8 +12,9 @@ from darkstore.session import new_run_dir
 
 #: Text handled at once by vectorised code, in bytes of UTF-8.
 SLICE_BYTES = 1 << 20
-#: Rows that Spark hands to Python at once. Its default suits numbers; texts need fewer.
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: What Spark hands to Python at once. Its defaults suit numbers; texts need smaller batches.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+           "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,12 +29,14 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_run_dir(spark, job)
-    before = spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, "1000")
+    before = {name: spark.conf.get(name) for name in BATCHES}
     try:
+        for name, value in BATCHES.items():
+            spark.conf.set(name, value)
         frame.write.parquet(path)
     finally:
-        spark.conf.set(BATCH_ROWS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(frame.schema).parquet(path)
 
 
