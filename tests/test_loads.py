@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from darkstore.plans import loads, star
 from darkstore.session import new_run_dir
-from darkstore.sources.parts import PartTable
-from darkstore.sources.tables import read_table
+from darkstore.sources.parts import LAYERS, PartTable
+from darkstore.sources.tables import RAW_SCHEMAS, read_table
 from tests.conftest import table_folder
 from tests.oracle import assert_matches_sql, assert_rows_equal, duck
 
@@ -132,3 +134,23 @@ def test_rows_that_arrive_on_a_loaded_day_are_merged_from_that_day_on(spark):
     loads.resume_daily_loads(feed.exceptAll(held_back), root, 5)
     assert_matches_sql(loads.resume_daily_loads(feed, root), duck(table_folder(SMALL)), star.FACT_ORDER_LINES_SQL)
     assert loads.resume_daily_loads(feed.limit(0), new_run_dir(spark, "empty_test")).count() == 0
+
+
+def made_up_lines(spark, days):
+    """Made-up lines: each day brings one new order and a new quantity for order 0."""
+    rows = [(order, dt.datetime(2026, 4, 1, day), "S1", "K1", day, None, None, "w1", dt.datetime(2026, 4, 1 + day))
+            for day in range(days) for order in {0, day}]
+    return spark.createDataFrame(rows, RAW_SCHEMAS["order_feed"]).coalesce(1)
+
+
+@pytest.mark.parametrize("load", [loads.upsert_order_lines, loads.resume_daily_loads])
+def test_late_lines_join_their_range_without_rewriting_it(spark, load):
+    feed, root = made_up_lines(spark, LAYERS + 2), new_run_dir(spark, "late_lines_test")
+    files = []
+    for days in (2, 1, LAYERS - 1):
+        final = load(feed, root, days)
+        files.append(set(final.inputFiles()))
+    assert files[0] < files[1]
+    # A range that gathered the files of many days gets one new set.
+    assert not files[1] & files[2] and len(files[2]) < LAYERS
+    assert {r.order_id: r.quantity for r in final.collect()} == {**{day: day for day in range(LAYERS + 2)}, 0: LAYERS + 1}
