@@ -154,3 +154,9 @@ def test_late_lines_join_their_range_without_rewriting_it(spark, load):
     # A range that gathered the files of many days gets one new set.
     assert not files[1] & files[2] and len(files[2]) < LAYERS
     assert {r.order_id: r.quantity for r in final.collect()} == {**{day: day for day in range(LAYERS + 2)}, 0: LAYERS + 1}
+
+
+def test_buckets_follow_all_lines_and_not_those_of_a_date(spark, monkeypatch):
+    monkeypatch.setattr(star, "LINES_PER_BUCKET", 5)
+    feed = made_up_lines(spark, 9)  # 17 lines
+    assert star.table_layout("orders", feed)["buckets"] == star.table_layout("order_lines", feed)["buckets"] == 4
