@@ -1,103 +1,85 @@
 """Keeping the published order lines right when lines arrive after their day has closed.
 
-The table ``order_lines`` is laid out by sales date. Each day's arrivals are compared with the
-lines already published for the same orders and SKUs, which tells what changes and on which sales
-dates. Only those dates get new files; the table's other partitions stay where they are.
+The table ``order_lines`` is laid out by sales date. One pass over the feed tells for every version
+of a line from which day of arrivals on it is published, and until which. That gives the sales dates
+that each day's arrivals change. Only those dates get new files, which are a filter of the versions;
+the table's other partitions stay where they are.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from darkstore.functions import line_revenue, local_date
-from darkstore.plans.loads import LINE_KEY, keep_first, latest_order_ts_order
-from darkstore.plans.star import DATABASE, order_lines_view
+from darkstore.plans.loads import LINE_KEY, latest_order_ts_order
+from darkstore.plans.star import DATABASE, ORDER_LINE_COLUMNS
 from darkstore.session import new_run_dir, shared_dir
 from darkstore.sources.catalog import ensure_database
-from darkstore.sources.parts import PART, Commit, PartTable
+from darkstore.sources.parts import NO_VALUE
 from darkstore.sources.tables import ORDER_FEED, STAGED_ORDER_COLUMNS, read_table
 
 DATE = "order_date_ist"
-#: A published line with the time that decides between its versions.
-LINE_COLUMNS = ["id", *STAGED_ORDER_COLUMNS]
 
 
-def line_changes(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What ``arrived`` lines change: ``before`` and ``after``, one row per order and SKU.
+def line_versions(feed: DataFrame) -> DataFrame:
+    """Every version of a line that is ever published, from ``run_date`` until ``until`` (exclusive).
 
-    ``held`` has one line per order and SKU, ``arrived`` any number. ``before`` is NULL for a new
-    line. Arrivals that leave the line as it is are left out.
+    Of the rows that have arrived for an order and SKU, the first by the order-line fact's rule is
+    published. So a row is published from its arrival until one before it in that order arrives.
+    ``entered`` and ``left`` tell whether that shows in the published columns.
     """
-    keep, line = keep_first(latest_order_ts_order()), F.struct(*LINE_COLUMNS)
-    arrived = keep(arrived)
-    ids = arrived.agg(F.min("order_id").alias("low"), F.max("order_id").alias("high")).first()
-    # Ids rise with time, so this range skips most files of old dates.
-    near = held.where(F.col("order_id").between(ids.low, ids.high) | F.col("order_id").isNull())
-    before = near.alias("l").join(arrived.alias("r"), _same_line(), "left_semi")
-    after = keep(before.unionByName(arrived))
-    both = (after.select(*LINE_KEY, line.alias("after")).alias("l")
-            .join(before.select(*LINE_KEY, line.alias("before")).alias("r"), _same_line(), "left"))
-    return both.select("before", "after").where(~F.col("after").eqNullSafe(F.col("before")))
-
-
-def _same_line() -> list[Column]:
-    return [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in LINE_KEY]
-
-
-def changed_dates(changes: DataFrame) -> dict[str | None, bool]:
-    """The sales dates that lines leave or enter, and whether it shows in the published columns."""
-    shown = [F.struct(*[f"{side}.{c}" for c in LINE_COLUMNS if c != "order_ts"], local_date(f"{side}.order_ts").alias(DATE))
-             for side in ("before", "after")]
-    seen = F.col("before").isNull() | (shown[0] != shown[1])
-    dates = (changes.select(seen.alias("seen"), F.explode(F.array("before", "after")).alias("line"))
-             .where("line is not null").groupBy(local_date("line.order_ts").cast("string").alias("date"))
-             .agg(F.max("seen").alias("seen")))
-    return {r.date: r.seen for r in dates.collect()}
-
-
-def create_table(spark: SparkSession, database: str, table: PartTable) -> None:
-    """Replace ``order_lines`` with an empty table whose partitions will lie in the files of ``table``."""
+    ranked = Window.partitionBy(*LINE_KEY).orderBy(*latest_order_ts_order(), "run_date")
+    line = F.struct("store_id", "quantity", "unit_price", "promo", DATE)
+    return (feed.select(*STAGED_ORDER_COLUMNS, local_date("order_ts").alias(DATE), local_date("ingested_at").alias("run_date"))
+            .where("run_date is not null")
+            .withColumn("until", F.min("run_date").over(ranked.rowsBetween(Window.unboundedPreceding, -1)))
+            .where("until is null or run_date < until")
+            .withColumns({"entered": ~line.eqNullSafe(F.lead(line).over(ranked)),
+                          "left": ~line.eqNullSafe(F.lag(line).over(ranked))})
+            .drop("order_ts"))
+
+
+def day_moves(versions: DataFrame) -> DataFrame:
+    """Lines and revenue of every sales date before and after each run that changes it."""
+    spans = versions.groupBy(DATE, "run_date", "until").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum(line_revenue()), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.max("entered").alias("entered"), F.max("left").alias("left"))
+    gained = spans.select("run_date", DATE, "lines", "revenue", F.col("entered").alias("seen"))
+    lost = spans.where("until is not null").select(
+        F.col("until").alias("run_date"), DATE, -F.col("lines"), -F.col("revenue"), F.col("left").alias("seen"))
+    moves = gained.union(lost).groupBy("run_date", DATE).agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.max("seen").alias("seen"))
+    so_far = Window.partitionBy(DATE).orderBy("run_date")
+    after = {c: F.sum(c).over(so_far) for c in ("lines", "revenue")}
+    return moves.select("run_date", F.col(DATE).alias("sales_date"), "seen", *[
+        value.cast(kind).alias(f"{c}_{side}") for c, kind in (("lines", "bigint"), ("revenue", "decimal(38,2)"))
+        for side, value in (("before", after[c] - F.col(c)), ("after", after[c]))]).where("seen").drop("seen")
+
+
+def write_by_date(lines: DataFrame, path: str) -> None:
+    """Write lines below ``path`` by sales date. Each is written several times, so files are packed tightly."""
+    lines.sortWithinPartitions(DATE, *LINE_KEY).write.partitionBy(DATE).option("compression", "zstd").parquet(path)
+
+
+def create_table(spark: SparkSession, database: str, root: str, lines: DataFrame) -> None:
+    """Replace ``order_lines`` with an empty table like ``lines`` whose partitions will lie below ``root``."""
     ensure_database(spark, database, f"{shared_dir(spark)}/darkstore/{database}.db")
-    view = order_lines_view(table.read())
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in view.schema)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema)
     spark.sql(f"DROP TABLE IF EXISTS {database}.order_lines")
     spark.sql(f"CREATE TABLE {database}.order_lines ({columns}) USING parquet "
-              f"PARTITIONED BY ({DATE}) LOCATION '{table.root}/none'")
+              f"PARTITIONED BY ({DATE}) LOCATION '{root}/none'")
 
 
-def move_partitions(spark: SparkSession, database: str, table: PartTable, commit: Commit) -> None:
-    """Point the partitions of ``order_lines`` that a commit touched to their new files."""
-    for date in commit.touched:
-        value = "null" if date is None else f"'{date}'"
-        spark.sql(f"ALTER TABLE {database}.order_lines DROP IF EXISTS PARTITION ({DATE}={value})")
-        if date in commit.filled:
-            spark.sql(f"ALTER TABLE {database}.order_lines ADD PARTITION ({DATE}={value}) "
-                      f"LOCATION '{table.folder(commit.run, date)}'")
-
-
-def day_moves(table: PartTable, reported: dict[tuple[int, str | None], bool]) -> DataFrame:
-    """Lines and revenue of every reported run and date, before and after.
-
-    The files of earlier runs are still there, so all totals come from one pass over them.
-    """
-    spark, commits = table.spark, table.commits()
-    rows = [(c.run, dt.date.fromordinal(c.batch), date, reported[c.batch, date]) for c in commits for date in c.touched]
-    touched = spark.createDataFrame(rows, f"run long, run_date date, {PART} string, reported boolean")
-    schema = StructType([*table.schema, StructField("run", LongType()), StructField(PART, StringType())])
-    files = (spark.read.schema(schema).option("basePath", table.root)
-             .parquet(*[f"{table.root}/run={c.run}" for c in commits]) if commits else spark.createDataFrame([], schema))
-    totals = files.groupBy("run", PART).agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
-    earlier = Window.partitionBy(PART).orderBy("run")
-    values = {"lines": F.lit(0).cast("bigint"), "revenue": F.lit(0).cast("decimal(38,2)")}
-    moves = touched.join(totals, ["run", PART], "left").withColumns({c: F.coalesce(c, zero) for c, zero in values.items()})
-    before = {f"{c}_before": F.coalesce(F.lag(c).over(earlier), zero) for c, zero in values.items()}
-    return (moves.withColumns(before).where("reported")
-            .select("run_date", F.col(PART).cast("date").alias("sales_date"), "lines_before",
-                    F.col("lines").alias("lines_after"), "revenue_before", F.col("revenue").alias("revenue_after")))
+def move_partition(spark: SparkSession, database: str, date: object, folder: str | None) -> None:
+    """Point the partition of ``order_lines`` for a date to its new files, if it has any."""
+    value = "null" if date is None else f"'{date}'"
+    spark.sql(f"ALTER TABLE {database}.order_lines DROP IF EXISTS PARTITION ({DATE}={value})")
+    if folder is not None:
+        spark.sql(f"ALTER TABLE {database}.order_lines ADD PARTITION ({DATE}={value}) "
+                  f"LOCATION '{folder}/{DATE}={NO_VALUE if date is None else date}'")
 
 
 def restate_closed_days(feed: DataFrame, root: str, database: str = DATABASE) -> DataFrame:
@@ -109,22 +91,20 @@ def restate_closed_days(feed: DataFrame, root: str, database: str = DATABASE) ->
     """
     spark = feed.sparkSession
     shared_dir(spark)
+    found = line_versions(feed)
+    write_by_date(found, f"{root}/versions")
+    versions = spark.read.schema(found.schema).parquet(f"{root}/versions")
     ident = F.concat(F.col("order_id").cast("string"), F.lit("__"), F.col("sku_id")).alias("id")
-    staged = feed.select(ident, *STAGED_ORDER_COLUMNS, local_date("ingested_at").alias("run_date"))
-    table = PartTable(spark, root, staged.drop("run_date").schema, local_date("order_ts"))
-    create_table(spark, database, table)
-    runs = [r[0] for r in staged.select("run_date").where("run_date is not null").distinct().orderBy("run_date").collect()]
-    reported = {}
-    for run in runs:
-        arrived = staged.where(F.col("run_date") == F.lit(run)).drop("run_date")
-        changes = line_changes(table.read(), arrived).checkpoint(eager=True)
-        dates = changed_dates(changes)
-        stay = table.read(parts=dates).alias("l").join(
-            changes.where("before is not null").select("before.*").alias("r"), _same_line(), "left_anti")
-        commit = table.replace(stay.unionByName(changes.select("after.*")), run.toordinal(), dates)
-        move_partitions(spark, database, table, commit)
-        reported |= {(commit.batch, date): bool(seen and date and date < run.isoformat()) for date, seen in dates.items()}
-    return day_moves(table, reported)
+    create_table(spark, database, root, versions.select(ident, *ORDER_LINE_COLUMNS[1:]))
+    moves = day_moves(versions).checkpoint(eager=True)
+    for number, (run, moved) in enumerate(groupby(moves.orderBy("run_date").collect(), key=lambda row: row.run_date), 1):
+        filled = {row.sales_date: row.lines_after > 0 for row in moved}
+        touched = F.col(DATE).isin([date for date in filled if date]) | (F.col(DATE).isNull() & F.lit(None in filled))
+        now = (F.col("run_date") <= F.lit(run)) & (F.col("until").isNull() | (F.col("until") > F.lit(run)))
+        write_by_date(versions.where(touched & now).select(ident, *ORDER_LINE_COLUMNS[1:]), f"{root}/run={number}")
+        for date, has_lines in filled.items():
+            move_partition(spark, database, date, f"{root}/run={number}" if has_lines else None)
+    return moves.where("sales_date < run_date")
 
 
 def restate_closed_days_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,3 +36,15 @@ def test_only_changed_dates_get_new_files(spark):
     runs = {day: {re.search(r"/run=(\d+)/", f)[1] for f in table.where(f"order_date_ist = '{d(day)}'").inputFiles()}
             for day in range(1, 5)}
     assert runs == {1: {"4"}, 2: set(), 3: {"5"}, 4: {"4"}}
+
+
+def test_a_later_time_on_the_same_date_rewrites_nothing(spark):
+    def line(hour, arrives):
+        return (1, dt.datetime(2026, 4, 1, hour), "S", "K", 2, Decimal(10), None, "f", dt.datetime(2026, 4, arrives, 7))
+
+    # Made-up line, sent again on day 2 with a later order time, and on day 3 as it was at first.
+    feed = spark.createDataFrame([line(5, 1), line(6, 2), line(5, 3)], RAW_SCHEMAS[ORDER_FEED])
+    assert restate.restate_closed_days(feed, new_run_dir(spark, "restate_test")).collect() == []
+    table = spark.table("darkstore.order_lines")
+    assert {re.search(r"/run=(\d+)/", f)[1] for f in table.inputFiles()} == {"1"}
+    assert table.count() == 1
