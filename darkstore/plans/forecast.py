@@ -10,16 +10,16 @@ ones, and the best level is refitted on all training days.
 A requirement needs the units to expect in all, which a median-like forecast
 puts far too low for sparse demand, so stock is planned from the mean.
 
-Everything runs per pair with built-in aggregates: the daily grid is one
-generated row per pair and day, and ``percentile`` over a pair sees at most
-one value per training day.
+Everything runs per pair with built-in functions: a pair's training days are one
+short array, with zeros for the days without sales.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkstore.plans.allocation import (
@@ -67,20 +67,35 @@ def daily_series(daily: DataFrame, pairs: DataFrame, start: dt.date, end: dt.dat
                          .alias("units"))
 
 
-def _fit(series: DataFrame, levels) -> DataFrame:
-    return series.groupBy(*PAIR).agg(
-        *[F.percentile("units", q).alias(f"q{int(q * 100)}") for q in levels])
+def _units_of_days(start: dt.date, end: dt.date) -> Column:
+    """An aggregate over a pair's rows of daily units: its units on every day from ``start`` to ``end``, 0 for no sales."""
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("double")
+    sold = F.collect_list(F.when(F.col("day").between(F.lit(start), F.lit(end)), units))
+    return F.concat(sold, F.array_repeat(F.lit(0.0), F.lit((end - start).days + 1) - F.size(sold)))
 
 
-def choose_level(daily: DataFrame, pairs: DataFrame, start: dt.date, end: dt.date,
+def _quantile(ordered: Column, size: int, level: float) -> Column:
+    """The quantile of an ascending array of ``size`` numbers, between the two nearest ones."""
+    at = (size - 1) * level
+    low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+    between = low * F.lit(math.ceil(at) - at) + high * F.lit(at - math.floor(at))
+    return F.when(low == high, low).otherwise(between)
+
+
+def choose_level(daily: DataFrame, start: dt.date, end: dt.date,
                  levels=QUANTILE_LEVELS, holdout_days: int = 4) -> float:
     """The quantile level with the lowest absolute error on the last training days."""
     fit_end = end - dt.timedelta(days=holdout_days)
-    fitted = _fit(daily_series(daily, pairs, start, fit_end), levels)
-    held = daily_series(daily, pairs, fit_end + dt.timedelta(days=1), end)
-    scored = held.join(fitted, PAIR).agg(
-        *[F.avg(F.abs(F.col("units") - F.col(f"q{int(q * 100)}"))).alias(str(q)) for q in levels])
-    errors = scored.first().asDict()
+    pairs = daily.groupBy(*PAIR).agg(
+        F.sort_array(_units_of_days(start, fit_end)).alias("fitted"),
+        _units_of_days(fit_end + dt.timedelta(days=1), end).alias("held"))
+    size = (fit_end - start).days + 1
+    values = pairs.select("held", *[_quantile(F.col("fitted"), size, q).alias(str(q)) for q in levels])
+
+    def error(level: float) -> Column:
+        return F.aggregate("held", F.lit(0.0), lambda total, units: total + F.abs(units - F.col(f"`{level}`")))
+
+    errors = values.agg(*[F.avg(error(q)).alias(str(q)) for q in levels]).first().asDict()
     return min(levels, key=lambda q: (errors[str(q)], abs(q - 0.5)))
 
 
@@ -88,25 +103,24 @@ def fit_daily_demand(lines: DataFrame, start: dt.date = TRAIN_START,
                      end: dt.date = TRAIN_END) -> DataFrame:
     """Per pair: the learnt daily demand from lines between ``start`` and ``end``.
 
-    The daily units are checkpointed, since every step of the model reads them.
+    The daily units are checkpointed, since choosing the level and fitting it both read them.
     """
     shared_dir(lines.sparkSession)
     within = lines.filter(F.col("order_date_ist").between(F.lit(start), F.lit(end)))
     daily = daily_units(within).checkpoint(eager=True)
-    pairs = daily.select(*PAIR).distinct()
-    level = choose_level(daily, pairs, start, end)
-    fitted = _fit(daily_series(daily, pairs, start, end), [level])
-    return fitted.select(*PAIR, F.greatest(F.col(f"q{int(level * 100)}"), F.lit(0.0))
-                         .alias("daily_demand"))
+    level = choose_level(daily, start, end)
+    fitted = daily.groupBy(*PAIR).agg(F.sort_array(_units_of_days(start, end)).alias("units"))
+    demand = _quantile(F.col("units"), (end - start).days + 1, level)
+    return fitted.select(*PAIR, F.greatest(demand, F.lit(0.0)).alias("daily_demand"))
 
 
 def demand_forecast(lines: DataFrame, train_start: dt.date = TRAIN_START,
                     train_end: dt.date = TRAIN_END, start: dt.date = FORECAST_START,
                     end: dt.date = FORECAST_END) -> DataFrame:
     """Predicted units per pair and day from ``start`` to ``end``, from training days only."""
-    model = fit_daily_demand(lines, train_start, train_end)
-    return _grid(model, start, end).join(model, PAIR).select(
-        *PAIR, F.col("day").alias("sales_date"), F.col("daily_demand").alias("predicted_units"))
+    days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
+    return fit_daily_demand(lines, train_start, train_end).select(
+        *PAIR, F.explode(days).alias("sales_date"), F.col("daily_demand").alias("predicted_units"))
 
 
 def expected_daily_demand(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

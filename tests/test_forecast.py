@@ -37,6 +37,21 @@ def test_forecast_ignores_days_after_training(spark):
     assert a == b
 
 
+def test_demand_is_a_quantile_of_all_days_found_without_joins(spark, capsys):
+    # Made-up sales of two pairs; days without a line count as 0.
+    rows = [("S", "A", day, day % 4) for day in range(1, 10)] + [("S", "B", 3, 7)]
+    lines = spark.createDataFrame([(s, k, dt.date(2026, 4, day), n) for s, k, day, n in rows],
+                                  "store_id string, sku_id string, order_date_ist date, quantity long")
+    found = forecast.demand_forecast(lines)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    days = forecast.daily_series(forecast.daily_units(lines), lines.select("store_id", "sku_id").distinct(),
+                                 forecast.TRAIN_START, forecast.TRAIN_END)
+    level = forecast.choose_level(forecast.daily_units(lines), forecast.TRAIN_START, forecast.TRAIN_END)
+    expected = {r.sku_id: r.q for r in days.groupBy("sku_id").agg(F.percentile("units", level).alias("q")).collect()}
+    assert {r.sku_id: r.predicted_units for r in found.collect()} == expected
+
+
 def test_forecast_driven_allocation_respects_stock_and_demand(spark):
     folder = table_folder("sf0.001")
     ledger = forecast.forecast_driven_allocation_query(spark, folder).cache()
