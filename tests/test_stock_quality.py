@@ -6,6 +6,7 @@ import pytest
 
 from darkstore.plans import quality as Q
 from darkstore.plans import stock as K
+from darkstore.sources.tables import ORDER_FEED, read_table
 from tests.conftest import table_folder
 from tests.oracle import assert_matches_sql, duck
 
@@ -34,3 +35,9 @@ CASES = [
 def test_matches_duckdb_statement(spark, folder, name, query, sql):
     path = table_folder(folder)
     assert_matches_sql(query(spark, path), duck(path), sql)
+
+
+def test_line_audit_compares_whole_rows_of_found_keys_only(spark, capsys):
+    feed = read_table(spark, table_folder("odd"), ORDER_FEED)
+    Q.audit_line_keys(feed).explain()
+    assert "LeftSemi" in capsys.readouterr().out
