@@ -2,16 +2,20 @@
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from darkstore.llm import exact_duplicates as exact
 from darkstore.llm import near_duplicates as near
 from darkstore.llm import repeated_passages as passages
+from darkstore.llm import shingles
+from darkstore.llm.corpus import SLICE_BYTES
 from tests.llm.texts import documents, odd_texts, prose, words_of
 
 
@@ -98,6 +102,17 @@ def test_chain_of_links_is_one_component(spark):
     assert {r.component_id for r in near.near_duplicates(docs).collect()} == {0}
 
 
+def test_hashing_a_slice_of_texts_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(shingles, "_powers", {})
+    column = pa.array(["word " * (SLICE_BYTES // 5)])
+    tracemalloc.start()
+    try:
+        shingles.word_hashes(column)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_compact_windows_hold_every_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(100):
