@@ -160,3 +160,11 @@ def test_buckets_follow_all_lines_and_not_those_of_a_date(spark, monkeypatch):
     monkeypatch.setattr(star, "LINES_PER_BUCKET", 5)
     feed = made_up_lines(spark, 9)  # 17 lines
     assert star.table_layout("orders", feed)["buckets"] == star.table_layout("order_lines", feed)["buckets"] == 4
+
+
+def test_a_fortnight_of_batches_is_written_only_once(spark):
+    table = PartTable(spark, new_run_dir(spark, "fortnight_test"), spark.range(0).schema, F.lit("all"))
+    for day in range(14):
+        table.add(spark.range(day, day + 1, 1, 1), day)
+    assert table.runs() == {"all": list(range(1, 15))}
+    assert sorted(r.id for r in table.read().collect()) == list(range(14))
